@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import marts, reports, star
+from starmart.plans import analytics, marts, quality, reports, star
 from starmart.sources.tables import StarTables, read_staging, table_path
 
 
@@ -192,3 +192,73 @@ def rating_vs_sales_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.most_reviewed_products(product_quality_exact(spark, folder))
+
+
+# Analyses
+
+def revenue_period_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_period_change(sales_time_exact(spark, folder))
+
+
+def yearly_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.yearly_revenue_change(sales_time_exact(spark, folder))
+
+
+def monthly_seasonality_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_seasonality_share(sales_time_exact(spark, folder))
+
+
+def customer_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_spend_quantiles(sales_customers_exact(spark, folder))
+
+
+def customer_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_spend_segments(sales_customers_exact(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_per_category(sales_products_exact(spark, folder))
+
+
+def distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarTables(spark, folder)
+    return analytics.distinct_customers_per_month(t.fact_sales, t.dim_date)
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarTables(spark, folder)
+    return analytics.approx_distinct_customers_per_month(t.fact_sales, t.dim_date)
+
+
+def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_sales_correlation(product_quality_exact(spark, folder))
+
+
+# Data-quality checks
+
+def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.staging_column_profile(staging(spark, folder))
+
+
+def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dimension_conflicts(staging(spark, folder))
+
+
+def staging_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.staging_duplicate_rows(staging(spark, folder))
+
+
+def staging_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.staging_key_check(staging(spark, folder))
+
+
+def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarTables(spark, folder)
+    return quality.star_key_check({name: getattr(t, name) for name in quality.STAR_KEY_CHECK_TABLES})
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarTables(spark, folder)
+    dims = {name: getattr(t, name) for name in
+            ["dim_products", "dim_customers", "dim_date", "dim_stores", "dim_suppliers"]}
+    return quality.revenue_reconciliation(t.fact_sales, dims)
