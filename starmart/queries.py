@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, marts, quality, reports, star
-from starmart.sources.tables import StarTables, read_staging, table_path
+from starmart.plans import analytics, marts, quality, refresh, reports, star
+from starmart.session import fresh_folder
+from starmart.sources import csv_drops
+from starmart.sources.tables import StarTables, read_staging, read_table, table_path
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,3 +264,29 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     dims = {name: getattr(t, name) for name in
             ["dim_products", "dim_customers", "dim_date", "dim_stores", "dim_suppliers"]}
     return quality.revenue_reconciliation(t.fact_sales, dims)
+
+
+# Loads and refreshes.  Each run writes into a new folder under the session's
+# checkpoint folder and returns what it wrote.
+
+def csv_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = csv_drops.parse_drop_files(read_table(spark, folder, "mock_csv"))
+    return csv_drops.file_report(parsed)
+
+
+def staging_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    out = fresh_folder(spark, "staging")
+    refresh.load_staging(spark, read_table(spark, folder, "mock_csv"), out)
+    return read_staging(spark, table_path(out, "mock_data"))
+
+
+def star_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.star_refresh(spark, table_path(folder, "mock_data"), fresh_folder(spark, "star"))
+
+
+def marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.marts_refresh(spark, folder, fresh_folder(spark, "marts"))
+
+
+def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.warehouse_full_refresh(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "warehouse"))
