@@ -14,6 +14,7 @@ from starmart.plans import analytics, marts, quality, refresh, reports, star
 from starmart.session import fresh_folder
 from starmart.sources import csv_drops
 from starmart.sources.tables import StarTables, read_staging, read_table, table_path
+from starmart.streaming import sales_time
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,3 +291,11 @@ def marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.warehouse_full_refresh(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "warehouse"))
+
+
+def sales_time_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary maintained by a stream over the staging table's files."""
+    out = fresh_folder(spark, "sales-time")
+    rows = sales_time.staging_stream(spark, folder, max_files_per_trigger=1, glob="mock_data.parquet")
+    sales_time.start_sales_time_stream(rows, f"{out}/summary", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/summary")
