@@ -37,7 +37,7 @@ def read_drop_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> Dat
 
     A missing numbered file simply is not listed; no match gives an empty table.
     """
-    files = spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(path)
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=glob)
     return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
