@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_key(df: DataFrame, key: str, attrs: list[str], key_alias: str | None = None) -> DataFrame:
+def one_row_per_key(
+    df: DataFrame, key: str, attrs: list[str], key_alias: str | None = None, measures: list[Column] | None = None
+) -> DataFrame:
     """One row per distinct ``key`` (NULL is one key) with one source row's ``attrs``.
 
     The attributes are taken together from a single row, never mixed across
     rows.  The row chosen is the smallest attribute tuple (NULLs first), so the
     result is the same for any partitioning, row order or rerun.  ``min`` of a
     struct aggregates partially on the map side, so a hot key costs one row per
-    map task in the shuffle, not all of its rows.
+    map task in the shuffle, not all of its rows.  ``measures`` are further
+    aggregates computed in the same pass (named by their aliases).
     """
-    picked = df.groupBy(key).agg(F.min(F.struct(*attrs)).alias("_row"))
-    return picked.select(F.col(key).alias(key_alias or key), *[F.col(f"_row.{a}").alias(a) for a in attrs])
+    measures = measures or []
+    picked = df.groupBy(key).agg(F.min(F.struct(*attrs)).alias("_row"), *measures)
+    extra = [c for c in picked.columns if c not in (key, "_row")]
+    return picked.select(F.col(key).alias(key_alias or key), *[F.col(f"_row.{a}").alias(a) for a in attrs], *extra)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, marts, quality, refresh, reports, star
+from starmart.plans import analytics, marts, quality, refresh, reports, segments, star
 from starmart.session import fresh_folder
 from starmart.sources import csv_drops
 from starmart.sources.tables import StarTables, read_staging, read_table, table_path
@@ -237,6 +237,19 @@ def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rating_sales_correlation(product_quality_exact(spark, folder))
 
 
+def revenue_by_pet_type(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.revenue_by_pet_type(staging(spark, folder))
+
+
+def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.seller_revenue(staging(spark, folder))
+
+
+def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarTables(spark, folder)
+    return segments.monthly_category_revenue(t.fact_sales, t.dim_date, t.dim_products)
+
+
 # Data-quality checks
 
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
