@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+_ROW_BITS = 40  # sale ids keep the row's index within its file in the low 40 bits
 
 
 def dense_key(df: DataFrame, cols: list[str], name: str, partitions: int | None = None) -> DataFrame:
@@ -58,8 +59,17 @@ def dense_key(df: DataFrame, cols: list[str], name: str, partitions: int | None
 def with_sale_ids(df: DataFrame, name: str = "sale_id") -> DataFrame:
     """Add a unique, never-NULL 64-bit id to every row.
 
-    Applied directly over a file scan, the id is a pure function of the input
-    file split and the row's place in it, so a rerun over the same files with
-    the same split settings reproduces it and a retried task gets the same ids.
+    Over a Parquet scan the id is ``rank of the file << 40 | row index in the
+    file``: it depends only on the input files, not on how they are split into
+    tasks, so a rerun or a retried task on any cluster gives every row the
+    same id.  The files are ranked by path with ``dense_key``; the rank table
+    has one row per input file.  Other inputs fall back to
+    ``monotonically_increasing_id``, which is unique but tied to the partitioning.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    if not df.inputFiles():
+        return df.withColumn(name, F.monotonically_increasing_id())
+    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+    files = dense_key(df.select(F.col("_metadata.file_path").alias("_file")), ["_file"], "_file_rank")
+    ided = tagged.join(files, "_file").withColumn(
+        name, F.shiftleft(F.col("_file_rank") - 1, _ROW_BITS).bitwiseOR(F.col("_row")))
+    return ided.drop("_file", "_row", "_file_rank")

@@ -88,3 +88,11 @@ def test_star_build_is_repeatable(spark, sf0001):
     first = {k: sorted(map(repr, v.collect())) for k, v in refresh.build_star(staging).items()}
     second = {k: sorted(map(repr, v.collect())) for k, v in refresh.build_star(staging).items()}
     assert first == second
+
+
+def test_sale_ids_follow_file_rows(spark, sf0001):
+    """Over one staging file, a sale id is the row's position in that file, however it is split."""
+    staging = q.staging(spark, sf0001)
+    fact = refresh.build_star(staging)["fact_sales"]
+    n = staging.count()
+    assert sorted(r.sale_id for r in fact.select("sale_id").collect()) == list(range(n))
