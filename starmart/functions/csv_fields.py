@@ -9,7 +9,9 @@ without backtracking and without recursion on long quoted text:
 
 * a record is a non-empty run of unquoted non-newline characters and quoted strings;
 * a field is a quoted string or a run of characters without comma or quote,
-  each one after the start of the record or after a comma.
+  each one after a comma; the record gets a leading comma first, so that
+  every field match is non-empty (an empty match would make the matcher skip
+  the next character, losing the field after an empty first field).
 
 A record is well formed exactly when its fields, joined again by commas,
 give back the record; stray quotes or text after a closing quote break that.
@@ -21,8 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RECORD_PATTERN = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
-BYTE_ORDER_MARK = "﻿"
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+BYTE_ORDER_MARK = "\ufeff"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
@@ -46,7 +48,7 @@ def only_records(content: Column) -> Column:
 
 def raw_fields(record: Column) -> Column:
     """The raw fields of one record, quotes still on quoted fields."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def well_formed(record: Column, fields: Column) -> Column:

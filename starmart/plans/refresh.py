@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import marts, star
 from starmart.schema import MART_SORT_KEYS
-from starmart.sources.csv_drops import load_drop_files
+from starmart.sources.csv_drops import load_drop_files, spread_for
 from starmart.sources.sinks import write_overwrite, write_sorted
 from starmart.sources.tables import StarTables, read_staging, table_path
 
@@ -39,7 +39,7 @@ def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int
 
     Returns (staging rows, rejected files).
     """
-    rows, report = load_drop_files(files, spread or spark.sparkContext.defaultParallelism)
+    rows, report = load_drop_files(files, spread or spread_for(files))
     write_overwrite(report, table_path(folder, "file_report"))
     report_back = spark.read.parquet(table_path(folder, "file_report"))
     write_overwrite(report_back.filter(~F.col("accepted")), table_path(folder, REJECTS_TABLE))

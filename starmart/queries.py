@@ -284,7 +284,8 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # checkpoint folder and returns what it wrote.
 
 def csv_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = csv_drops.parse_drop_files(read_table(spark, folder, "mock_csv"))
+    files = read_table(spark, folder, "mock_csv")
+    parsed = csv_drops.parse_drop_files(files, csv_drops.spread_for(files))
     return csv_drops.file_report(parsed)
 
 

@@ -29,7 +29,7 @@ from starmart.functions.csv_fields import (
 )
 from starmart.schema import STAGING_COLUMNS
 
-N_FIELDS = len(STAGING_COLUMNS)
+Columns = list[tuple[str, str]]
 
 
 def read_drop_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -41,20 +41,35 @@ def read_drop_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> Dat
     return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
+def spread_for(files: DataFrame) -> int | None:
+    """How many partitions to deal files over: the cluster's cores when the input has fewer splits.
+
+    Parsing a file is the expensive step and each file is one row, so a
+    few splits holding many files would leave most cores idle.  Inputs
+    already split at least that finely are left as they are, sparing a
+    shuffle of the raw text.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return cores if files.rdd.getNumPartitions() < cores else None
+
+
 def _field(fields, i: int):
     return F.try_element_at(fields, F.lit(i + 1))
 
 
-def _record_ok(p) -> F.Column:
-    ok = (F.size(p["f"]) == N_FIELDS) & well_formed(p["rec"], p["f"])
-    for i, (_, kind) in enumerate(STAGING_COLUMNS):
-        if kind != "string":
-            ok = ok & field_valid(_field(p["f"], i), kind)
+def _record_check(columns: Columns):
+    def ok(p) -> F.Column:
+        valid = (F.size(p["f"]) == len(columns)) & well_formed(p["rec"], p["f"])
+        for i, (_, kind) in enumerate(columns):
+            if kind != "string":
+                valid = valid & field_valid(_field(p["f"], i), kind)
+        return valid
+
     return ok
 
 
-def parse_drop_files(files: DataFrame, spread: int | None = None) -> DataFrame:
-    """Tokenize and validate each file.
+def parse_drop_files(files: DataFrame, spread: int | None = None, columns: Columns = STAGING_COLUMNS) -> DataFrame:
+    """Tokenize and validate each file against ``columns`` (name, kind), by position.
 
     Returns ``file_name``, ``records`` (records after the header), ``accepted``
     and ``_records`` (each record with its raw fields), plus the input's
@@ -70,7 +85,7 @@ def parse_drop_files(files: DataFrame, spread: int | None = None) -> DataFrame:
     staged = staged.withColumn("_records", body).drop("_parsed")
     return (
         staged.withColumn("records", F.size("_records").cast("long"))
-        .withColumn("accepted", only_records(F.col("_text")) & F.forall("_records", _record_ok))
+        .withColumn("accepted", only_records(F.col("_text")) & F.forall("_records", _record_check(columns)))
         .drop("_text")
     )
 
@@ -80,19 +95,21 @@ def file_report(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_name", "records", "accepted")
 
 
-def staging_rows(parsed: DataFrame, with_source: bool = False) -> DataFrame:
-    """Typed 50-column staging rows of the accepted files; repeated records stay repeated."""
+def staging_rows(parsed: DataFrame, with_source: bool = False, columns: Columns = STAGING_COLUMNS) -> DataFrame:
+    """Typed rows of the accepted files (the 50 staging columns by default); repeats stay repeated."""
     # Exploding NULL for a rejected file yields no rows.  Unlike a filter, this
     # cannot be pushed below the projection, so each file is tokenized once.
     kept = F.when(F.col("accepted"), F.col("_records"))
     rec = parsed.select("file_name", F.posexplode(kept).alias("record_no", "_p"))
     typed = [typed_value(field_text(_field(F.col("_p.f"), i)), kind).alias(name)
-             for i, (name, kind) in enumerate(STAGING_COLUMNS)]
+             for i, (name, kind) in enumerate(columns)]
     source = [F.col("file_name").alias("source_file"), (F.col("record_no") + 1).alias("source_record")]
     return rec.select(*typed, *(source if with_source else []))
 
 
-def load_drop_files(files: DataFrame, spread: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Staging rows and the per-file report for (file_name, content) rows."""
-    parsed = parse_drop_files(files, spread)
-    return staging_rows(parsed), file_report(parsed)
+def load_drop_files(
+    files: DataFrame, spread: int | None = None, columns: Columns = STAGING_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and the per-file report for (file_name, content) rows."""
+    parsed = parse_drop_files(files, spread, columns)
+    return staging_rows(parsed, columns=columns), file_report(parsed)

@@ -105,7 +105,7 @@ def convert(quoted: bool, text: str, kind: str):
 
 def parse_file(content: str):
     """(records after the header, accepted, typed rows of an accepted file)."""
-    if content.startswith("﻿"):
+    if content.startswith("\ufeff"):
         content = content[1:]
     recs = split_records(content)
     if recs is None:

@@ -25,7 +25,7 @@ GOOD = "\n".join([
            sale_date='"5/14/2021"', product_price="1.005", sale_quantity="2", store_state='""'),
     record(id="2", sale_date='"2021-05-14"', product_rating="4.5", customer_postal_code='"01234"'),
 ]) + "\n"
-BOM_FILE = "﻿" + HEADER + "\n" + record(id="7", sale_total_price="12.50") + "\n"
+BOM_FILE = "\ufeff" + HEADER + "\n" + record(id="7", sale_total_price="12.50") + "\n"
 BAD_NUMBER = HEADER + "\n" + record(id="1") + "\n" + record(id="2", sale_quantity="3 pcs") + "\n"
 BAD_DATE = HEADER + "\n" + record(id="1", sale_date='"2021-02-30"') + "\n"
 BAD_US_DATE = HEADER + "\n" + record(id="1", sale_date='"2/30/2021"') + "\n"
@@ -102,3 +102,26 @@ def test_read_drop_folder(spark, scratch):
     files = csv_drops.read_drop_folder(spark, scratch)
     assert sorted(r.file_name for r in files.collect()) == sorted(list(FILES)[:3])
     assert csv_drops.read_drop_folder(spark, scratch, glob="*.none").count() == 0
+
+
+def test_other_column_layouts(spark):
+    """The parser takes any (name, kind) layout, not only the staging one."""
+    # Made-up two-column files for the test.
+    files = spark.createDataFrame([("a.csv", 'n,d\n1,"2/3/2024"\n,""\n'), ("b.csv", "n,d\nx,\n")],
+                                  "file_name string, content string")
+    rows, report = csv_drops.load_drop_files(files, columns=[("n", "int"), ("d", "date")])
+    assert sorted(tuple(r) for r in report.collect()) == [("a.csv", 2, False), ("b.csv", 1, False)]
+    ok = spark.createDataFrame([("c.csv", 'n,d\n1,"2/3/2024"\n,\n')], "file_name string, content string")
+    rows, report = csv_drops.load_drop_files(ok, columns=[("n", "int"), ("d", "date")])
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted([(1, dt.date(2024, 2, 3)), (None, None)], key=repr)
+
+
+def test_empty_first_and_last_fields(spark):
+    # Made-up records whose first or last field is bare empty, or all fields are.
+    content = "h\n" + "\n".join([record(customer_first_name='"x"'), record(supplier_country='"y"'), record()]) + "\n"
+    files = spark.createDataFrame([("e.csv", content)], "file_name string, content string")
+    rows, report = csv_drops.load_drop_files(files)
+    assert [tuple(r) for r in report.collect()] == [("e.csv", 3, True)]
+    got = sorted(((r.id, r.customer_first_name, r.supplier_country) for r in rows.collect()), key=repr)
+    assert got == sorted([(None, "x", None), (None, None, "y"), (None, None, None)], key=repr)
+    assert bf.parse_file(content)[:2] == (3, True)
