@@ -13,13 +13,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import marts, star
 from starmart.schema import MART_SORT_KEYS
-from starmart.sources.csv_drops import load_drop_files, spread_for
-from starmart.sources.sinks import write_overwrite, write_sorted
+from starmart.sources.csv_drops import file_report, parse_drop_files, spread_for, staging_rows
+from starmart.sources.sinks import write_counted, write_overwrite, write_sorted
 from starmart.sources.tables import StarTables, read_staging, table_path
 
 STAR_TABLES = [
@@ -28,23 +31,31 @@ STAR_TABLES = [
 ]
 MART_TABLES = list(MART_SORT_KEYS)
 REJECTS_TABLE = "rejected_files"
+CONCURRENT_WRITES = 4  # independent table writes submitted together, so small ones overlap
 
 
-def _count(spark: SparkSession, folder: str, name: str) -> int:
-    return spark.read.parquet(table_path(folder, name)).count()
+def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
+    """Run independent Spark actions from a few threads; Spark schedules their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int | None = None) -> tuple[int, int]:
     """Write the staging table ``mock_data`` and the ``rejected_files`` report under ``folder``.
 
-    Returns (staging rows, rejected files).
+    Returns (staging rows, rejected files).  The parsed files are kept
+    (memory, spilling to disk) between the report and the rows, so each file
+    is tokenized once; a lost executor's share is parsed again from lineage.
     """
-    rows, report = load_drop_files(files, spread or spread_for(files))
-    write_overwrite(report, table_path(folder, "file_report"))
-    report_back = spark.read.parquet(table_path(folder, "file_report"))
-    write_overwrite(report_back.filter(~F.col("accepted")), table_path(folder, REJECTS_TABLE))
-    write_overwrite(rows, table_path(folder, "mock_data"))
-    return _count(spark, folder, "mock_data"), _count(spark, folder, REJECTS_TABLE)
+    parsed = parse_drop_files(files, spread or spread_for(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_overwrite(file_report(parsed), table_path(folder, "file_report"))
+        report_back = spark.read.parquet(table_path(folder, "file_report"))
+        rejected = write_counted(report_back.filter(~F.col("accepted")), table_path(folder, REJECTS_TABLE))
+        return write_counted(staging_rows(parsed), table_path(folder, "mock_data")), rejected
+    finally:
+        parsed.unpersist()
 
 
 def build_star(staging: DataFrame) -> dict[str, DataFrame]:
@@ -70,9 +81,10 @@ def build_star(staging: DataFrame) -> dict[str, DataFrame]:
 def star_refresh(spark: SparkSession, staging_path: str, folder: str) -> DataFrame:
     """Rebuild and replace the star under ``folder``; returns (table_name, row_count)."""
     staging = read_staging(spark, staging_path)  # files are listed once: one snapshot
-    for name, df in build_star(staging).items():
-        write_overwrite(df, table_path(folder, name))
-    counts = [(name, _count(spark, folder, name)) for name in STAR_TABLES]
+    tables = build_star(staging)
+    written = _in_parallel({
+        name: (lambda df=df, name=name: write_counted(df, table_path(folder, name))) for name, df in tables.items()})
+    counts = [(name, written[name]) for name in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -99,13 +111,17 @@ def marts_refresh(spark: SparkSession, star_folder: str, folder: str, mode: str
     column, measured while writing.  Money sums go through ``decimal`` so the
     total does not depend on the order rows are added in.
     """
-    out = []
-    for name, df in build_marts(star_folder, spark).items():
+    def publish(name: str, df: DataFrame) -> dict:
         revenue = F.col(_revenue_column(name)).cast("decimal(30,2)")
-        m = write_sorted(df, table_path(folder, name), MART_SORT_KEYS[name], mode,
-                         [F.count(F.lit(1)).alias("row_count"), F.sum(revenue).alias("revenue_total")])
-        total = m.get("revenue_total")
-        out.append((name, int(m.get("row_count", 0)), float(total) if total is not None else None))
+        return write_sorted(df, table_path(folder, name), MART_SORT_KEYS[name], mode,
+                            [F.count(F.lit(1)).alias("row_count"), F.sum(revenue).alias("revenue_total")])
+
+    written = _in_parallel({name: (lambda n=name, d=df: publish(n, d))
+                            for name, df in build_marts(star_folder, spark).items()})
+    out = []
+    for name in MART_TABLES:
+        total = written[name].get("revenue_total")
+        out.append((name, int(written[name].get("row_count", 0)), float(total) if total is not None else None))
     return spark.createDataFrame(out, "mart_name string, row_count bigint, revenue_total double")
 
 

@@ -101,10 +101,13 @@ def staging_rows(parsed: DataFrame, with_source: bool = False, columns: Columns
     # cannot be pushed below the projection, so each file is tokenized once.
     kept = F.when(F.col("accepted"), F.col("_records"))
     rec = parsed.select("file_name", F.posexplode(kept).alias("record_no", "_p"))
-    typed = [typed_value(field_text(_field(F.col("_p.f"), i)), kind).alias(name)
-             for i, (name, kind) in enumerate(columns)]
+    # Unquote first, type second: two small projections compile and run
+    # faster than one with every field's text repeated inside its conversion.
     source = [F.col("file_name").alias("source_file"), (F.col("record_no") + 1).alias("source_record")]
-    return rec.select(*typed, *(source if with_source else []))
+    texts = rec.select(*[field_text(_field(F.col("_p.f"), i)).alias(name) for i, (name, _) in enumerate(columns)],
+                       *(source if with_source else []))
+    extra = ["source_file", "source_record"] if with_source else []
+    return texts.select(*[typed_value(F.col(name), kind).alias(name) for name, kind in columns], *extra)
 
 
 def load_drop_files(

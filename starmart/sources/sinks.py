@@ -11,6 +11,13 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` and return how many rows were written, counted during the write itself."""
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(obs.get["rows"])
+
+
 def write_append(df: DataFrame, path: str) -> None:
     """Add rows to the table at ``path``, creating it if absent; a rerun adds them again."""
     df.write.mode("append").parquet(path)
