@@ -28,15 +28,19 @@ def dense_key(df: DataFrame, cols: list[str], name: str, partitions: int | None
 
     Tuples compare column by column, NULL before any value and equal to NULL,
     strings by code point.  The output has ``name`` first, then ``cols``.
+    ``partitions`` fixes the number of range partitions; by default adaptive
+    execution chooses it.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in cols]
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the distinct tuples' actual volume instead of the shuffle default.
+    by_range = [partitions, *order] if partitions else order
     ranged = (
         df.select(*cols)
         .distinct()
-        .repartitionByRange(n, *order)
+        .repartitionByRange(*by_range)
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
