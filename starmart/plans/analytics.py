@@ -17,7 +17,9 @@ from starmart.plans.reports import calendar_order
 
 SPEND_QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
 QUANTILE_ACCURACY = 10000  # rank error at most n / 10000
-DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
+# HyperLogLog sketch size: 2^14 buckets, relative standard error about 0.8%,
+# so a 5% error bound is some six standard errors away.
+DISTINCT_SKETCH_LG_K = 14
 
 
 def _nan_to_null(c):
@@ -114,9 +116,15 @@ def distinct_customers_per_month(fact: DataFrame, dim_date: DataFrame) -> DataFr
 
 
 def approx_distinct_customers_per_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Distinct buyers per month from a HyperLogLog++ sketch: one fixed-size sketch per month."""
+    """Distinct buyers per month from one HyperLogLog sketch per month.
+
+    Each task builds a sketch per month (sparse while a month has few buyers,
+    at most a few kilobytes), the sketches are merged after the shuffle and
+    the estimate is read from the merged sketch.
+    """
+    sketch = F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_LG_K)
     g = _fact_months(fact, dim_date).groupBy("year_num", "month_num").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("long").alias("customers"))
+        F.hll_sketch_estimate(sketch).cast("long").alias("customers"))
     return g.orderBy(*calendar_order("year_num", "month_num"))
 
 
