@@ -22,9 +22,12 @@ from starmart.sources.tables import read_staging
 BATCH_COLUMN = "batch_id"
 
 
-def drop_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1,
+def drop_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 16,
                      glob: str = "*.csv") -> DataFrame:
-    """Whole drop files under ``landing_path`` as a stream of (file_name, content) rows."""
+    """Whole drop files under ``landing_path`` as a stream of (file_name, content) rows.
+
+    Up to ``max_files_per_trigger`` files, oldest first, make one micro-batch.
+    """
     files = (spark.readStream.format("text").option("wholetext", True)
              .option("maxFilesPerTrigger", max_files_per_trigger)
              .option("pathGlobFilter", glob).load(landing_path))
