@@ -14,6 +14,7 @@ global ``dense_rank()`` window needs:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +68,16 @@ def with_sale_ids(df: DataFrame, name: str = "sale_id") -> DataFrame:
     file``: it depends only on the input files, not on how they are split into
     tasks, so a rerun or a retried task on any cluster gives every row the
     same id.  The files are ranked by path with ``dense_key``; the rank table
-    has one row per input file.  Other inputs fall back to
+    has one row per input file.  The 40 low bits hold up to 10^12 rows per
+    file and the rest up to 8 million files.  Other inputs fall back to
     ``monotonically_increasing_id``, which is unique but tied to the partitioning.
     """
     if not df.inputFiles():
         return df.withColumn(name, F.monotonically_increasing_id())
-    tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+    try:
+        tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+    except AnalysisException:  # a file format without row positions
+        return df.withColumn(name, F.monotonically_increasing_id())
     files = dense_key(df.select(F.col("_metadata.file_path").alias("_file")), ["_file"], "_file_rank")
     ided = tagged.join(files, "_file").withColumn(
         name, F.shiftleft(F.col("_file_rank") - 1, _ROW_BITS).bitwiseOR(F.col("_row")))
