@@ -143,7 +143,7 @@ def rating_sales_correlation(product_quality: DataFrame) -> DataFrame:
                     _nan_to_null(F.col("corr_revenue")).alias("corr_revenue"))
 
 
-# Reference SQL for DuckDB over the star tables, for the analyses with one exact answer.
+# Equivalent SQL for DuckDB over the star tables, for the analyses with one exact answer.
 
 def _with(mart: str, body: str) -> str:
     return f"WITH {mart} AS ({EXACT_MART_SQL[mart]})\n{body}"

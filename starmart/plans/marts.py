@@ -148,7 +148,7 @@ def sales_suppliers(fact: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
     return publish("sales_suppliers", sales_suppliers_exact(fact, dim_suppliers))
 
 
-# Reference SQL for DuckDB over the star tables registered under their names.
+# Equivalent SQL for DuckDB over the star tables registered under their names.
 # It states each mart the plain way (join, then aggregate) as an independent
 # check of the pre-aggregated plans above.  Averages use the same rounding:
 # half away from zero at six decimals.

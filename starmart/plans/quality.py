@@ -122,7 +122,7 @@ def revenue_reconciliation(fact: DataFrame, dims: dict[str, DataFrame]) -> DataF
     return _union(rows).orderBy("mart_name")
 
 
-# Reference SQL for DuckDB (staging registered as ``mock_data``; star tables under their names).
+# Equivalent SQL for DuckDB (staging registered as ``mock_data``; star tables under their names).
 
 STAGING_DUPLICATE_ROWS_SQL = """
 SELECT count(*) AS row_count, (SELECT count(*) FROM (SELECT DISTINCT * FROM mock_data)) AS distinct_rows,

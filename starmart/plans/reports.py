@@ -155,7 +155,7 @@ def most_reviewed_products(product_quality: DataFrame, k: int = 10) -> DataFrame
     return best.select("product_name", "total_reviews")
 
 
-# Reference SQL for DuckDB over the star tables; each report reads its mart as a CTE.
+# Equivalent SQL for DuckDB over the star tables; each report reads its mart as a CTE.
 
 def _over(mart: str, body: str) -> str:
     return f"WITH {mart} AS ({EXACT_MART_SQL[mart]})\n{body}"

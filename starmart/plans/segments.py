@@ -69,7 +69,7 @@ def monthly_category_revenue(fact: DataFrame, dim_date: DataFrame, dim_products:
         "total_quantity", F.col("sales").cast("long").alias("sales"))
 
 
-# Reference SQL for DuckDB over the star tables.
+# Equivalent SQL for DuckDB over the star tables.
 MONTHLY_CATEGORY_REVENUE_SQL = """
 SELECT d.year_num, d.month_num, p.product_category, CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue,
        CAST(sum(f.sale_quantity) AS BIGINT) AS total_quantity, count(*) AS sales

@@ -102,7 +102,7 @@ def build_fact_sales(
     )
 
 
-# Reference SQL (DuckDB, staging registered as ``mock_data``) for the tables whose
+# Equivalent SQL (DuckDB, staging registered as ``mock_data``) for the tables whose
 # content is fully determined.  Dimensions keyed by a source id may take any one
 # row of the id, so they are checked by property instead.
 DIM_DATE_SQL = """

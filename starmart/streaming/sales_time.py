@@ -62,7 +62,7 @@ def start_sales_time_stream(rows: DataFrame, output_path: str, checkpoint_path:
     return writer.start()
 
 
-# Reference SQL for DuckDB (staging registered as ``mock_data``): the summary
+# Equivalent SQL for DuckDB (staging registered as ``mock_data``): the summary
 # the stream must end with, computed over all rows at once.
 MONTHLY_SALES_SUMMARY_SQL = """
 SELECT CAST(year(sale_date) AS INTEGER) AS year_num, CAST(month(sale_date) AS INTEGER) AS month_num,

@@ -1,4 +1,4 @@
-"""Every query with one exact answer, compared with its reference SQL in DuckDB."""
+"""Every query with one exact answer, compared with its equivalent SQL in DuckDB."""
 
 import pytest
 
