@@ -100,25 +100,31 @@ def star_key_check(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([key_summary(df, name, STAR_KEYS[name]) for name, df in tables.items()]).orderBy("table_name")
 
 
-def _reconcile(fact: DataFrame, mart_name: str, key: str, dim: DataFrame) -> DataFrame:
+def _reconcile(fact: DataFrame, mart_names: list[str], key: str, dim: DataFrame) -> DataFrame:
     per_key = fact.groupBy(key).agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("sale_total_price").alias("_rev"))
     known = dim.filter(F.col(key).isNotNull()).select(key).distinct().withColumn("_known", F.lit(True))
     j = per_key.join(known, key, "left")
     hit = F.col("_known").isNotNull()
     money = "decimal(20,2)"
+    names = F.explode(F.array(*[F.lit(m) for m in mart_names]))
     return j.agg(
-        F.lit(mart_name).alias("mart_name"),
         F.sum("_rev").cast(money).alias("fact_revenue"),
         F.sum(F.when(hit, F.col("_rev"))).cast(money).alias("mart_revenue"),
         F.coalesce(F.sum(F.when(~hit, F.col("_rows"))), F.lit(0)).cast("long").alias("unmatched_rows"),
         F.sum(F.when(~hit, F.col("_rev"))).cast(money).alias("unmatched_revenue"),
-    )
+    ).select(names.alias("mart_name"), "fact_revenue", "mart_revenue", "unmatched_rows", "unmatched_revenue")
 
 
 def revenue_reconciliation(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact revenue that reaches each mart and what drops out through NULL or unmatched keys."""
-    rows = [_reconcile(fact, mart, key, dims[dim]) for mart, key, dim in RECONCILED_MARTS]
+    """Fact revenue that reaches each mart and what drops out through NULL or unmatched keys.
+
+    Marts joined on the same key and dimension share one computation.
+    """
+    shared: dict[tuple[str, str], list[str]] = {}
+    for mart, key, dim in RECONCILED_MARTS:
+        shared.setdefault((key, dim), []).append(mart)
+    rows = [_reconcile(fact, marts, key, dims[dim]) for (key, dim), marts in shared.items()]
     return _union(rows).orderBy("mart_name")
 
 
