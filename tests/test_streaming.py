@@ -47,3 +47,21 @@ def test_staging_file_stream_restart(spark, scratch):
     assert got == sorted(map(repr, map(tuple, rows.collect())))
     rejected = sorted(r.file_name for r in staging_files.read_rejected_files(spark, report).collect())
     assert rejected == sorted(r.file_name for r in verdicts.collect() if not r.accepted)
+
+
+def test_streams_chain(spark, sf0001, scratch):
+    """The monthly summary can follow the staging table that the file stream appends to."""
+    landing, staging, report = f"{scratch}/landing", f"{scratch}/staging", f"{scratch}/report"
+    os.makedirs(landing)
+    files = spark.read.parquet(f"{sf0001}/mock_csv.parquet").collect()
+    for r in files:
+        with open(f"{landing}/{r.file_name}", "w", encoding="utf-8") as fh:
+            fh.write(r.content)
+    staging_files.start_staging_file_stream(
+        staging_files.drop_file_stream(spark, landing), staging, report, f"{scratch}/ckpt1").awaitTermination()
+    rows = sales_time.staging_stream(spark, staging)
+    sales_time.start_sales_time_stream(rows, f"{scratch}/summary", f"{scratch}/ckpt2").awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/summary").collect()), key=repr)
+    loaded = staging_files.read_streamed_staging(spark, staging)
+    assert loaded.count() > 0
+    assert got == sorted(map(tuple, sales_time.monthly_sales_summary(loaded).collect()), key=repr)
