@@ -30,7 +30,7 @@ def available() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("list", help="list the query names")
+    sub.add_parser("list", help="list the queries with what each computes")
     run = sub.add_parser("run", help="run one query")
     run.add_argument("query")
     run.add_argument("folder", help="folder holding <table>.parquet datasets")
@@ -41,7 +41,10 @@ def main(argv: list[str] | None = None) -> int:
 
     names = available()
     if args.command == "list":
-        print("\n".join(sorted(names)))
+        width = max(map(len, names))
+        for name in sorted(names):
+            doc = (names[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}".rstrip())
         return 0
     if args.query not in names:
         parser.error(f"unknown query {args.query!r}; see 'list'")

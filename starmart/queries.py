@@ -24,34 +24,42 @@ def staging(spark: SparkSession, folder: str) -> DataFrame:
 # Star builders (from staging)
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension: one row per distinct sale date with its epoch-seconds key and calendar parts."""
     return star.build_dim_date(staging(spark, folder))
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: one row per customer id, attributes from one whole staging row."""
     return star.build_dim_customers(staging(spark, folder))
 
 
 def build_dim_pets(spark: SparkSession, folder: str) -> DataFrame:
+    """Pet dimension: one pet per customer id, attributes from one whole staging row."""
     return star.build_dim_pets(staging(spark, folder))
 
 
 def build_dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension: one row per seller id, attributes from one whole staging row."""
     return star.build_dim_sellers(staging(spark, folder))
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: one row per product id, attributes from one whole staging row."""
     return star.build_dim_products(staging(spark, folder))
 
 
 def build_dim_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Store dimension: each distinct seven-attribute store, numbered densely in sort order."""
     return star.build_dim_stores(staging(spark, folder))
 
 
 def build_dim_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier dimension: each distinct seven-attribute supplier, numbered densely in sort order."""
     return star.build_dim_suppliers(staging(spark, folder))
 
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact: every staging row with a unique sale id and its six dimension keys."""
     return star.build_fact_sales(staging(spark, folder))
 
 
@@ -88,164 +96,203 @@ def sales_suppliers_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_sales_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: revenue, units, average rating and review count."""
     return marts.publish("sales_products", sales_products_exact(spark, folder))
 
 
 def mart_product_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: rating and reviews beside units sold and revenue."""
     return marts.publish("product_quality", product_quality_exact(spark, folder))
 
 
 def mart_sales_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: total spent and average sale."""
     return marts.publish("sales_customers", sales_customers_exact(spark, folder))
 
 
 def mart_sales_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar month: revenue, number of sales and average sale."""
     return marts.publish("sales_time", sales_time_exact(spark, folder))
 
 
 def mart_sales_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store: revenue and average sale."""
     return marts.publish("sales_stores", sales_stores_exact(spark, folder))
 
 
 def mart_sales_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier: revenue and units sold."""
     return marts.publish("sales_suppliers", sales_suppliers_exact(spark, folder))
 
 
 # Reports (each over one mart)
 
 def top_products_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products selling the most units."""
     return reports.top_products_by_quantity(sales_products_exact(spark, folder))
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product category, largest first."""
     return reports.revenue_by_category(sales_products_exact(spark, folder))
 
 
 def product_ratings_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating and review count of ten products (first by id)."""
     return reports.product_ratings_reviews(sales_products_exact(spark, folder))
 
 
 def product_revenue_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's revenue with its category, largest first."""
     return reports.product_revenue_listing(sales_products_exact(spark, folder))
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers who spent most."""
     return reports.top_customers_by_spend(sales_customers_exact(spark, folder))
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and their revenue per country, largest revenue first."""
     return reports.customers_by_country(sales_customers_exact(spark, folder))
 
 
 def customer_avg_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Average sale of ten customers (first by id)."""
     return reports.customer_avg_check(sales_customers_exact(spark, folder))
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and number of sales in calendar order."""
     return reports.monthly_sales_trend(sales_time_exact(spark, folder))
 
 
 def yearly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per year in calendar order."""
     return reports.yearly_revenue(sales_time_exact(spark, folder))
 
 
 def monthly_avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Average sale per month in calendar order."""
     return reports.monthly_avg_order_value(sales_time_exact(spark, folder))
 
 
 def top_stores_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The five stores with the most revenue."""
     return reports.top_stores_by_revenue(sales_stores_exact(spark, folder))
 
 
 def revenue_by_store_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty store cities with the most revenue."""
     return reports.revenue_by_store_city(sales_stores_exact(spark, folder))
 
 
 def top_stores_by_avg_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stores with the highest average sale."""
     return reports.top_stores_by_avg_check(sales_stores_exact(spark, folder))
 
 
 def top_suppliers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The five suppliers with the most revenue."""
     return reports.top_suppliers_by_revenue(sales_suppliers_exact(spark, folder))
 
 
 def supplier_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten suppliers with the highest revenue per unit sold."""
     return reports.supplier_avg_price(sales_suppliers_exact(spark, folder))
 
 
 def suppliers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers and their revenue per country, largest revenue first."""
     return reports.suppliers_by_country(sales_suppliers_exact(spark, folder))
 
 
 def highest_rated_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-rated products."""
     return reports.highest_rated_products(product_quality_exact(spark, folder))
 
 
 def lowest_rated_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five worst-rated products."""
     return reports.lowest_rated_products(product_quality_exact(spark, folder))
 
 
 def rating_vs_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's rating beside its units and revenue, best rated first."""
     return reports.rating_vs_sales(product_quality_exact(spark, folder))
 
 
 def rating_vs_sales_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating, units and revenue of every product as points, best rated first."""
     return reports.rating_vs_sales_points(product_quality_exact(spark, folder))
 
 
 def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the most reviews."""
     return reports.most_reviewed_products(product_quality_exact(spark, folder))
 
 
 # Analyses
 
 def revenue_period_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue beside the previous calendar month's, with the change."""
     return analytics.revenue_period_change(sales_time_exact(spark, folder))
 
 
 def yearly_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's revenue beside the previous year's, with the change in percent."""
     return analytics.yearly_revenue_change(sales_time_exact(spark, folder))
 
 
 def monthly_seasonality_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's share of its year's revenue."""
     return analytics.monthly_seasonality_share(sales_time_exact(spark, folder))
 
 
 def customer_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of customer spend."""
     return analytics.customer_spend_quantiles(sales_customers_exact(spark, folder))
 
 
 def customer_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's spend quartile from approximate boundaries."""
     return analytics.customer_spend_segments(sales_customers_exact(spark, folder))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest-revenue products of each category."""
     return analytics.top_products_per_category(sales_products_exact(spark, folder))
 
 
 def distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers and sales per month."""
     t = StarTables(spark, folder)
     return analytics.distinct_customers_per_month(t.fact_sales, t.dim_date)
 
 
 def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers per month from sketches."""
     t = StarTables(spark, folder)
     return analytics.approx_distinct_customers_per_month(t.fact_sales, t.dim_date)
 
 
 def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of product rating with units sold and with revenue."""
     return analytics.rating_sales_correlation(product_quality_exact(spark, folder))
 
 
 def revenue_by_pet_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, sales, buyers and average sale per customer pet type."""
     return segments.revenue_by_pet_type(staging(spark, folder))
 
 
 def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units, sales and average sale per seller."""
     return segments.seller_revenue(staging(spark, folder))
 
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and sales per month and product category."""
     t = StarTables(spark, folder)
     return segments.monthly_category_revenue(t.fact_sales, t.dim_date, t.dim_products)
 
@@ -253,27 +300,33 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 # Data-quality checks
 
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every staging column."""
     return quality.staging_column_profile(staging(spark, folder))
 
 
 def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose staging rows disagree on their dimension's attributes."""
     return quality.dimension_conflicts(staging(spark, folder))
 
 
 def staging_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated rows in staging."""
     return quality.staging_duplicate_rows(staging(spark, folder))
 
 
 def staging_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging row ids that are NULL or repeated."""
     return quality.staging_key_check(staging(spark, folder))
 
 
 def star_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and repeated primary keys of the star tables."""
     t = StarTables(spark, folder)
     return quality.star_key_check({name: getattr(t, name) for name in quality.STAR_KEY_CHECK_TABLES})
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact revenue reaching each mart and what drops out on unmatched keys."""
     t = StarTables(spark, folder)
     dims = {name: getattr(t, name) for name in
             ["dim_products", "dim_customers", "dim_date", "dim_stores", "dim_suppliers"]}
@@ -284,26 +337,31 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # checkpoint folder and returns what it wrote.
 
 def csv_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per CSV drop file and whether the load accepts it."""
     files = read_table(spark, folder, "mock_csv")
     parsed = csv_drops.parse_drop_files(files, csv_drops.spread_for(files))
     return csv_drops.file_report(parsed)
 
 
 def staging_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load CSV drop files into a new staging table; returns its rows."""
     out = fresh_folder(spark, "staging")
     refresh.load_staging(spark, read_table(spark, folder, "mock_csv"), out)
     return read_staging(spark, table_path(out, "mock_data"))
 
 
 def star_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star from staging into a new folder; returns table row counts."""
     return refresh.star_refresh(spark, table_path(folder, "mock_data"), fresh_folder(spark, "star"))
 
 
 def marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and append the six marts into a new folder; returns rows and revenue per mart."""
     return refresh.marts_refresh(spark, folder, fresh_folder(spark, "marts"))
 
 
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV drops to staging to star to marts in a new folder; returns row counts."""
     return refresh.warehouse_full_refresh(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "warehouse"))
 
 

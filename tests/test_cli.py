@@ -5,7 +5,7 @@ from starmart.__main__ import available, main
 
 def test_list(capsys):
     assert main(["list"]) == 0
-    names = capsys.readouterr().out.split()
+    names = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "top_products_by_quantity" in names and "star_refresh" in names and "staging" not in names
     assert not [n for n in names if n.endswith("_exact")]
     assert set(names) == set(available())
