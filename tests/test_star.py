@@ -96,3 +96,25 @@ def test_sale_ids_follow_file_rows(spark, sf0001):
     fact = refresh.build_star(staging)["fact_sales"]
     n = staging.count()
     assert sorted(r.sale_id for r in fact.select("sale_id").collect()) == list(range(n))
+
+
+def test_sale_ids_do_not_depend_on_splits(spark, sf001, scratch):
+    from starmart.sources.tables import read_staging
+
+    # Several files with small row groups, so that small split sizes really split them.
+    q.staging(spark, sf001).repartition(3).write.option("parquet.block.size", 65536).parquet(f"{scratch}/st")
+
+    def ids():
+        fact = refresh.build_star(read_staging(spark, f"{scratch}/st"))["fact_sales"]
+        return sorted(map(tuple, fact.select("sale_id", "date_id", "customer_id", "product_id", "store_id",
+                                             "sale_total_price").collect()))
+
+    before = ids()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        assert read_staging(spark, f"{scratch}/st").rdd.getNumPartitions() > 3
+        assert ids() == before
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len({r[0] for r in before}) == len(before)
