@@ -370,4 +370,4 @@ def sales_time_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "sales-time")
     rows = sales_time.staging_stream(spark, folder, max_files_per_trigger=1, glob="mock_data.parquet")
     sales_time.start_sales_time_stream(rows, f"{out}/summary", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/summary")
+    return sales_time.read_summary(spark, f"{out}/summary")

@@ -4,8 +4,13 @@ The summary is a streaming aggregation keyed by calendar month.  It sets no
 watermark, so a row dated months before its neighbours still lands in its own
 month; the state holds one small row per month, which the fixed calendar span
 keeps bounded.  Spark checkpoints offsets and state, so a stopped query
-restarts where it left off without losing or repeating rows, and each batch
-rewrites the complete summary, so a replayed batch writes the same result.
+restarts where it left off without losing or repeating rows.
+
+Each micro-batch publishes the complete summary as a new version, one small
+file in a folder named by the batch id.  A one-file write becomes visible in
+a single rename, so a reader sees a version whole or not at all; a replayed
+batch rewrites its own version with the same rows.  ``read_summary`` returns
+the newest version.
 """
 
 from __future__ import annotations
@@ -49,12 +54,16 @@ def staging_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+VERSION_COLUMN = "batch_id"
+
+
 def start_sales_time_stream(rows: DataFrame, output_path: str, checkpoint_path: str,
                             available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Maintain the summary at ``output_path``; returns the running query."""
+    """Maintain the summary under ``output_path``; returns the running query."""
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The summary holds one row per calendar month, so one file is enough.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{output_path}/{VERSION_COLUMN}={batch_id}")
 
     writer = (monthly_sales_summary(rows).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path).foreachBatch(publish))
@@ -62,6 +71,13 @@ def start_sales_time_stream(rows: DataFrame, output_path: str, checkpoint_path:
     return writer.start()
 
 
+def read_summary(spark: SparkSession, output_path: str) -> DataFrame:
+    """The newest published version of the summary."""
+    versions = spark.read.parquet(output_path)
+    newest = versions.agg(F.max(VERSION_COLUMN)).scalar()
+    return versions.filter(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
+
+
 # Equivalent SQL for DuckDB (staging registered as ``mock_data``): the summary
 # the stream must end with, computed over all rows at once.
 MONTHLY_SALES_SUMMARY_SQL = """

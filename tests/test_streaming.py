@@ -25,9 +25,11 @@ def test_sales_time_stream_restart(spark, sf001, scratch):
         query = sales_time.start_sales_time_stream(
             sales_time.staging_stream(spark, src, max_files_per_trigger=1), out, ckpt)
         query.awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
+    got = sorted(map(tuple, sales_time.read_summary(spark, out).collect()), key=repr)
     exp = sorted(map(tuple, sales_time.monthly_sales_summary(staging).collect()), key=repr)
     assert got == exp
+    # Every micro-batch published a complete version; the newest one is read.
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
 
 
 def test_staging_file_stream_restart(spark, scratch):
@@ -61,7 +63,7 @@ def test_streams_chain(spark, sf0001, scratch):
         staging_files.drop_file_stream(spark, landing), staging, report, f"{scratch}/ckpt1").awaitTermination()
     rows = sales_time.staging_stream(spark, staging)
     sales_time.start_sales_time_stream(rows, f"{scratch}/summary", f"{scratch}/ckpt2").awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/summary").collect()), key=repr)
+    got = sorted(map(tuple, sales_time.read_summary(spark, f"{scratch}/summary").collect()), key=repr)
     loaded = staging_files.read_streamed_staging(spark, staging)
     assert loaded.count() > 0
     assert got == sorted(map(tuple, sales_time.monthly_sales_summary(loaded).collect()), key=repr)
