@@ -72,12 +72,15 @@ def with_sale_ids(df: DataFrame, name: str = "sale_id") -> DataFrame:
     file and the rest up to 8 million files.  Other inputs fall back to
     ``monotonically_increasing_id``, which is unique but tied to the partitioning.
     """
-    if not df.inputFiles():
+    files_read = df.inputFiles()
+    if not files_read:
         return df.withColumn(name, F.monotonically_increasing_id())
     try:
         tagged = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
     except AnalysisException:  # a file format without row positions
         return df.withColumn(name, F.monotonically_increasing_id())
+    if len(files_read) == 1:  # one file: its rank is 1 and the id is the row index
+        return tagged.withColumn(name, F.col("_row")).drop("_file", "_row")
     files = dense_key(df.select(F.col("_metadata.file_path").alias("_file")), ["_file"], "_file_rank")
     ided = tagged.join(files, "_file").withColumn(
         name, F.shiftleft(F.col("_file_rank") - 1, _ROW_BITS).bitwiseOR(F.col("_row")))
