@@ -1,5 +1,9 @@
 """Refresh jobs write what they report, and a rerun gives the same star."""
 
+import math
+
+import duckdb
+
 from starmart.plans import refresh
 from starmart.sources.tables import table_path
 
@@ -20,9 +24,14 @@ def test_star_refresh_is_repeatable(spark, sf0001, scratch):
 def test_marts_refresh_appends_sorted(spark, sf0001, scratch):
     out = refresh.marts_refresh(spark, sf0001, scratch).collect()
     assert {r.mart_name for r in out} == set(refresh.MART_TABLES)
+    con = duckdb.connect()
     for r in out:
         df = spark.read.parquet(table_path(scratch, r.mart_name))
         assert df.count() == r.row_count
+        money = "total_spent" if r.mart_name == "sales_customers" else "total_revenue"
+        total = con.execute(f"SELECT sum(CAST({money} AS DECIMAL(30,2))) FROM "
+                            f"read_parquet('{table_path(scratch, r.mart_name)}/*.parquet')").fetchall()[0][0]
+        assert math.isclose(r.revenue_total, float(total), rel_tol=0, abs_tol=1e-6)
     # Appending again repeats every row, as the publishing target does not deduplicate.
     refresh.marts_refresh(spark, sf0001, scratch)
     assert spark.read.parquet(table_path(scratch, "sales_time")).count() == 2 * {
