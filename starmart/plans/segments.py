@@ -69,6 +69,20 @@ def monthly_category_revenue(fact: DataFrame, dim_date: DataFrame, dim_products:
         "total_quantity", F.col("sales").cast("long").alias("sales"))
 
 
+def store_name_collisions(sales_stores: DataFrame) -> DataFrame:
+    """Store names carried by more than one store, with their stores, cities and revenue.
+
+    Store reports show names without ids; this lists the names a reader could
+    mistake for one store.  It reads the store mart, one row per store.
+    """
+    g = sales_stores.groupBy("store_name").agg(
+        F.count(F.lit(1)).alias("stores"), F.count_distinct("store_city").alias("cities"),
+        F.sum("total_revenue").alias("_revenue"))
+    return g.filter(F.col("stores") > 1).orderBy(F.col("stores").desc(), F.col("store_name").asc_nulls_last()).select(
+        "store_name", F.col("stores").cast("long").alias("stores"), F.col("cities").cast("long").alias("cities"),
+        F.col("_revenue").cast("double").alias("total_revenue"))
+
+
 # Equivalent SQL for DuckDB over the star tables.
 MONTHLY_CATEGORY_REVENUE_SQL = """
 SELECT d.year_num, d.month_num, p.product_category, CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue,
@@ -77,3 +91,10 @@ FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id JOIN dim_products p O
 GROUP BY d.year_num, d.month_num, p.product_category
 ORDER BY d.year_num NULLS LAST, d.month_num NULLS LAST, sum(f.sale_total_price) DESC NULLS LAST,
          p.product_category NULLS LAST"""
+
+STORE_NAME_COLLISIONS_SQL = """
+SELECT d.store_name, count(DISTINCT d.store_id) AS stores, count(DISTINCT d.store_city) AS cities,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue
+FROM fact_sales f JOIN dim_stores d ON f.store_id = d.store_id
+GROUP BY d.store_name HAVING count(DISTINCT d.store_id) > 1
+ORDER BY stores DESC, d.store_name NULLS LAST"""

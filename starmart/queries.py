@@ -291,6 +291,11 @@ def seller_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return segments.seller_revenue(staging(spark, folder))
 
 
+def store_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store names shared by several stores, with their cities and revenue."""
+    return segments.store_name_collisions(sales_stores_exact(spark, folder))
+
+
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units and sales per month and product category."""
     t = StarTables(spark, folder)

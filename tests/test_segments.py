@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import queries as q
-from starmart.plans.segments import MONTHLY_CATEGORY_REVENUE_SQL
+from starmart.plans.segments import MONTHLY_CATEGORY_REVENUE_SQL, STORE_NAME_COLLISIONS_SQL
 from starmart.schema import PET_ATTRS, SELLER_ATTRS
 from tests.oracle import assert_same, duck
 
@@ -78,3 +78,10 @@ def test_revenue_by_pet_type(spark, staging_rows):
 def test_monthly_category_revenue(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     assert_same(q.monthly_category_revenue(spark, folder), duck(folder), MONTHLY_CATEGORY_REVENUE_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_store_name_collisions(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = assert_same(q.store_name_collisions(spark, folder), duck(folder), STORE_NAME_COLLISIONS_SQL, ordered=True)
+    assert all(r[1] > 1 for r in got)
