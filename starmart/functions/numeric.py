@@ -35,11 +35,6 @@ def exact_avg(total: Column | str, count: Column | str, scale: int) -> Column:
     return F.when(count > 0, signed.cast("double") / F.lit(float(10**AVG_DECIMALS)))
 
 
-def money_double(total: Column | str) -> Column:
-    """Exact decimal total as double (the type the marts publish)."""
-    return _col(total).cast("double")
-
-
 def float_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Floating-point division with IEEE results for a zero denominator.
 

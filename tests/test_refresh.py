@@ -49,3 +49,16 @@ def test_full_refresh(spark, sf0001, scratch):
     assert staged[("star", "fact_sales")] == staged[("staging", "mock_data")]
     rejected = spark.read.parquet(table_path(f"{scratch}/staging", refresh.REJECTS_TABLE)).collect()
     assert all(not r.accepted for r in rejected)
+
+
+def test_sinks(spark, sf0001, scratch):
+    from starmart.sources.sinks import write_append, write_counted, write_overwrite
+
+    df = spark.read.parquet(table_path(sf0001, "dim_stores"))
+    n = df.count()
+    write_append(df, f"{scratch}/t")
+    write_append(df, f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 2 * n
+    write_overwrite(df.limit(1), f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == 1
+    assert write_counted(df, f"{scratch}/u") == n == spark.read.parquet(f"{scratch}/u").count()
