@@ -118,3 +118,12 @@ def test_sale_ids_do_not_depend_on_splits(spark, sf001, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len({r[0] for r in before}) == len(before)
+
+
+def test_dimensions_do_not_depend_on_row_order(spark, odd):
+    staging = q.staging(spark, odd)
+    shuffled = staging.orderBy(F.rand(7)).repartition(5)
+    for name in ("build_dim_customers", "build_dim_pets", "build_dim_sellers", "build_dim_products",
+                 "build_dim_stores", "build_dim_date"):
+        build = getattr(refresh.star, name)
+        assert sorted(map(repr, build(staging).collect())) == sorted(map(repr, build(shuffled).collect())), name
