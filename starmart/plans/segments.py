@@ -17,13 +17,13 @@ from starmart.plans.reports import calendar_order
 from starmart.schema import PET_ATTRS, SELLER_ATTRS
 
 
-def _sale_totals() -> list:
-    return [
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("sale_total_price").alias("_revenue"),
-        F.count("sale_total_price").alias("_priced"),
-        F.sum(F.col("sale_quantity").cast("long")).alias("_units"),
-    ]
+def _sale_totals() -> dict:
+    return {
+        "_rows": F.count(F.lit(1)),
+        "_revenue": F.sum("sale_total_price"),
+        "_priced": F.count("sale_total_price"),
+        "_units": F.sum(F.col("sale_quantity").cast("long")),
+    }
 
 
 def revenue_by_pet_type(staging: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def monthly_category_revenue(fact: DataFrame, dim_date: DataFrame, dim_products:
     dimensions, and only those sums are joined to the calendar and the products.
     """
     per = (fact.filter(F.col("date_id").isNotNull() & F.col("product_id").isNotNull())
-           .groupBy("date_id", "product_id").agg(*_sale_totals()))
+           .groupBy("date_id", "product_id").agg(*[agg.alias(name) for name, agg in _sale_totals().items()]))
     dates = dim_date.filter(F.col("date_id").isNotNull()).select("date_id", "year_num", "month_num")
     products = dim_products.filter(F.col("product_id").isNotNull()).select("product_id", "product_category")
     g = per.join(dates, "date_id").join(products, "product_id").groupBy(

@@ -42,7 +42,11 @@ def _per_id(rows, id_col, attrs):
         if r["sale_quantity"] is not None:
             e["units"] += r["sale_quantity"]
     for e in out.values():
-        e["pick"] = min(e["tuples"], key=_tuple_key)
+        counts = defaultdict(int)
+        for t in e["tuples"]:
+            counts[t] += 1
+        # The most frequent tuple, ties going to the smallest.
+        e["pick"] = min(counts, key=lambda t: (-counts[t], _tuple_key(t)))
     return out
 
 

@@ -21,9 +21,10 @@ def test_edge_star_and_marts(spark):
     assert fact.count() == 6
     assert _rows(star["dim_date"], "date_id") == sorted([(None,), (1612051200,), (1612137600,), (2214086400,)],
                                                         key=repr)
+    # Customer 1 appears as "Ann" once and as "Anna" twice: the usual spelling wins.
     assert _rows(star["dim_customers"], "customer_id", "customer_first_name") == sorted(
-        [(None, "Cy"), (1, "Ann"), (2, "Bo")], key=repr)
-    # Two rows of product 10 disagree; one whole row survives (the smallest attribute tuple).
+        [(None, "Cy"), (1, "Anna"), (2, "Bo")], key=repr)
+    # Two rows of product 10 disagree; one whole row survives (the more frequent one).
     assert _rows(star["dim_products"], "product_id", "product_name", "product_reviews") == sorted(
         [(None, None, None), (10, "Lead", 7), (11, "Leash", 5)], key=repr)
     assert _rows(star["dim_stores"], "store_id", "store_name", "store_state") == sorted(
