@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import marts, star
 from starmart.schema import MART_SORT_KEYS
-from starmart.sources.csv_drops import file_report, parse_drop_files, spread_for, staging_rows
+from starmart.sources.csv_drops import file_report, parse_drop_files, rejection_report, spread_for, staging_rows
 from starmart.sources.sinks import write_counted, write_overwrite, write_sorted
 from starmart.sources.tables import StarTables, read_staging, table_path
 
@@ -42,7 +42,8 @@ def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
 
 
 def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int | None = None) -> tuple[int, int]:
-    """Write the staging table ``mock_data`` and the ``rejected_files`` report under ``folder``.
+    """Write the staging table ``mock_data``, the per-file report and the rejected files with
+    their reasons under ``folder``.
 
     Returns (staging rows, rejected files).  The parsed files are kept
     (memory, spilling to disk) between the report and the rows, so each file
@@ -51,8 +52,7 @@ def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int
     parsed = parse_drop_files(files, spread or spread_for(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_overwrite(file_report(parsed), table_path(folder, "file_report"))
-        report_back = spark.read.parquet(table_path(folder, "file_report"))
-        rejected = write_counted(report_back.filter(~F.col("accepted")), table_path(folder, REJECTS_TABLE))
+        rejected = write_counted(rejection_report(parsed), table_path(folder, REJECTS_TABLE))
         return write_counted(staging_rows(parsed), table_path(folder, "mock_data")), rejected
     finally:
         parsed.unpersist()

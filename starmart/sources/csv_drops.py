@@ -74,6 +74,22 @@ def _record_check(columns: Columns):
     return ok
 
 
+def _record_problem(columns: Columns):
+    """What is wrong with one record: its field count, its quoting or its first invalid column."""
+
+    def problem(p) -> F.Column:
+        bad_columns = F.filter(
+            F.array(*[F.when(~field_valid(_field(p["f"], i), kind), F.lit(name))
+                      for i, (name, kind) in enumerate(columns) if kind != "string"]),
+            lambda c: c.isNotNull())
+        return (F.when(F.size(p["f"]) != len(columns),
+                       F.format_string("%d fields instead of %d", F.size(p["f"]), F.lit(len(columns))))
+                .when(~well_formed(p["rec"], p["f"]), F.lit("misplaced quote"))
+                .otherwise(F.concat(F.lit("invalid "), F.element_at(bad_columns, 1))))
+
+    return problem
+
+
 def parse_drop_files(files: DataFrame, spread: int | None = None, columns: Columns = STAGING_COLUMNS) -> DataFrame:
     """Tokenize and validate each file against ``columns`` (name, kind), by position.
 
@@ -101,6 +117,21 @@ def file_report(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_name", "records", "accepted")
 
 
+def rejection_report(parsed: DataFrame, columns: Columns = STAGING_COLUMNS) -> DataFrame:
+    """Rejected files with the reason: the first bad record and what is wrong with it."""
+    check = _record_check(columns)
+    # The first bad record is found once per file and kept as a column, so the
+    # reason below inspects that one record instead of the whole file again.
+    located = (parsed.filter(~F.col("accepted"))
+               .withColumn("_first_bad", F.array_position(F.transform("_records", lambda p: ~check(p)), True))
+               .withColumn("_bad", F.when(F.col("_first_bad") > 0,
+                                          F.element_at("_records", F.col("_first_bad").cast("int")))))
+    reason = (F.when(F.col("_first_bad") == 0, F.lit("text outside the records (unbalanced quote)"))
+              .otherwise(F.concat(F.lit("record "), F.col("_first_bad").cast("string"), F.lit(": "),
+                                  _record_problem(columns)(F.col("_bad")))))
+    return located.select("file_name", "records", reason.alias("problem"))
+
+
 def staging_rows(parsed: DataFrame, with_source: bool = False, columns: Columns = STAGING_COLUMNS) -> DataFrame:
     """Typed rows of the accepted files (the 50 staging columns by default); repeats stay repeated."""
     # Exploding NULL for a rejected file yields no rows.  Unlike a filter, this

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.sources.csv_drops import file_report, parse_drop_files, staging_rows
+from starmart.sources.csv_drops import file_report, parse_drop_files, rejection_report, staging_rows
 from starmart.sources.tables import read_staging
 
 BATCH_COLUMN = "batch_id"
@@ -36,13 +36,16 @@ def drop_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigg
 
 def start_staging_file_stream(files: DataFrame, staging_path: str, report_path: str, checkpoint_path: str,
                               available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Append accepted files' rows under ``staging_path`` and every file's verdict under ``report_path``."""
+    """Append accepted files' rows under ``staging_path``, every file's verdict under ``report_path``
+    and the rejected files with their reasons under ``<report_path>_rejected``."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_drop_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             staging_rows(parsed).write.mode("overwrite").parquet(f"{staging_path}/{BATCH_COLUMN}={batch_id}")
             file_report(parsed).write.mode("overwrite").parquet(f"{report_path}/{BATCH_COLUMN}={batch_id}")
+            rejection_report(parsed).write.mode("overwrite").parquet(
+                f"{report_path}_rejected/{BATCH_COLUMN}={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -57,4 +60,5 @@ def read_streamed_staging(spark: SparkSession, staging_path: str) -> DataFrame:
 
 
 def read_rejected_files(spark: SparkSession, report_path: str) -> DataFrame:
-    return spark.read.parquet(report_path).filter(~F.col("accepted")).drop(BATCH_COLUMN)
+    """Rejected files with the reason, as written next to the report."""
+    return spark.read.parquet(f"{report_path}_rejected").drop(BATCH_COLUMN)

@@ -127,3 +127,17 @@ def test_empty_first_and_last_fields(spark):
     got = sorted(((r.id, r.customer_first_name, r.supplier_country) for r in rows.collect()), key=repr)
     assert got == sorted([(None, "x", None), (None, None, "y"), (None, None, None)], key=repr)
     assert bf.parse_file(content)[:2] == (3, True)
+
+
+def test_rejection_reasons(spark):
+    files = spark.createDataFrame([(n, c) for n, (c, _, _) in FILES.items()], "file_name string, content string")
+    reasons = {r.file_name: r.problem for r in csv_drops.rejection_report(csv_drops.parse_drop_files(files)).collect()}
+    assert reasons == {
+        "bad_number.csv": "record 2: invalid sale_quantity",
+        "bad_date.csv": "record 1: invalid sale_date",
+        "bad_us_date.csv": "record 1: invalid sale_date",
+        "quoted_empty_number.csv": "record 1: invalid id",
+        "extra_field.csv": "record 1: 51 fields instead of 50",
+        "decimal_comma.csv": "record 1: invalid product_price",
+        "stray_quote.csv": "record 1: misplaced quote",
+    }

@@ -48,7 +48,7 @@ def test_full_refresh(spark, sf0001, scratch):
     staged = dict(((r.layer, r.table_name), r.row_count) for r in rows)
     assert staged[("star", "fact_sales")] == staged[("staging", "mock_data")]
     rejected = spark.read.parquet(table_path(f"{scratch}/staging", refresh.REJECTS_TABLE)).collect()
-    assert all(not r.accepted for r in rejected)
+    assert rejected and all(r.problem.startswith("record ") for r in rejected)
 
 
 def test_sinks(spark, sf0001, scratch):
