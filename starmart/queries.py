@@ -338,6 +338,13 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.revenue_reconciliation(t.fact_sales, dims)
 
 
+def late_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted drop file: its period and the rows dated in earlier months."""
+    files = read_table(spark, folder, "mock_csv")
+    parsed = csv_drops.parse_drop_files(files, csv_drops.spread_for(files))
+    return quality.late_rows_per_file(csv_drops.staging_rows(parsed, with_source=True))
+
+
 # Loads and refreshes.  Each run writes into a new folder under the session's
 # checkpoint folder and returns what it wrote.
 

@@ -141,3 +141,28 @@ def test_rejection_reasons(spark):
         "decimal_comma.csv": "record 1: invalid product_price",
         "stray_quote.csv": "record 1: misplaced quote",
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_rows_per_file(spark, data_root, scale):
+    from collections import Counter
+
+    from starmart import queries as q
+
+    folder = f"{data_root}/{scale}"
+    exp = {}
+    for r in pq.read_table(f"{folder}/mock_csv.parquet").to_pylist():
+        _, ok, typed = bf.parse_file(r["content"])
+        if not ok:
+            continue
+        at = STAGING_NAMES.index("sale_date")
+        months = Counter(t[at].year * 12 + t[at].month - 1 for t in typed if t[at] is not None)
+        if not months:
+            continue
+        period = min(months, key=lambda m: (-months[m], m))
+        late = {m: n for m, n in months.items() if m < period}
+        exp[r["file_name"]] = (f"{period // 12:04d}-{period % 12 + 1:02d}", sum(months.values()),
+                               sum(late.values()), max((period - m for m in late), default=None))
+    got = {r.file_name: (r.period, r.dated_rows, r.late_rows, r.max_months_late)
+           for r in q.late_rows_per_file(spark, folder).collect()}
+    assert got == exp and exp
