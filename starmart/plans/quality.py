@@ -36,33 +36,6 @@ RECONCILED_MARTS = [
 ]
 
 
-def late_rows_per_file(rows: DataFrame) -> DataFrame:
-    """Per drop file: its period, and how many rows are dated in earlier months and by how much.
-
-    ``rows`` are staging rows with their ``source_file`` (the CSV loader keeps
-    it on request).  A file's period is the calendar month most of its dated
-    rows fall in (ties to the earlier month); a late row is dated in a month
-    before that.  Rows are counted per (file, month) first, so the work after
-    the scan is on a few rows per file.
-    """
-    month = F.year("sale_date") * 12 + F.month("sale_date") - 1
-    per_month = (rows.filter(F.col("sale_date").isNotNull())
-                 .groupBy("source_file", month.alias("_m")).agg(F.count(F.lit(1)).alias("_n")))
-    period = per_month.groupBy("source_file").agg(
-        F.min(F.struct((-F.col("_n")).alias("_rank"), F.col("_m").alias("_m"))).getField("_m").alias("_period"))
-    j = per_month.join(period, "source_file")
-    behind = F.col("_period") - F.col("_m")
-    g = j.groupBy("source_file", "_period").agg(
-        F.sum("_n").alias("dated_rows"),
-        F.coalesce(F.sum(F.when(behind > 0, F.col("_n"))), F.lit(0)).alias("late_rows"),
-        F.max(F.when(behind > 0, behind)).alias("max_months_late"))
-    period_text = F.format_string("%04d-%02d", (F.col("_period") / 12).cast("int"), F.col("_period") % 12 + 1)
-    return g.orderBy("source_file").select(
-        F.col("source_file").alias("file_name"), period_text.alias("period"),
-        F.col("dated_rows").cast("long"), F.col("late_rows").cast("long"),
-        F.col("max_months_late").cast("int"))
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -339,10 +339,9 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Per accepted drop file: its period and the rows dated in earlier months."""
+    """Per accepted drop file: records dated a month or more before both neighbours."""
     files = read_table(spark, folder, "mock_csv")
-    parsed = csv_drops.parse_drop_files(files, csv_drops.spread_for(files))
-    return quality.late_rows_per_file(csv_drops.staging_rows(parsed, with_source=True))
+    return csv_drops.late_rows(csv_drops.parse_drop_files(files, csv_drops.spread_for(files)))
 
 
 # Loads and refreshes.  Each run writes into a new folder under the session's

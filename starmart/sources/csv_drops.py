@@ -147,6 +147,38 @@ def staging_rows(parsed: DataFrame, with_source: bool = False, columns: Columns
     return texts.select(*[typed_value(F.col(name), kind).alias(name) for name, kind in columns], *extra)
 
 
+def late_rows(parsed: DataFrame, date_column: str = "sale_date", columns: Columns = STAGING_COLUMNS) -> DataFrame:
+    """Per accepted file: dated records, late records and the most months late.
+
+    A record is late when its date lies at least one month before the dates
+    of both the record just before it and the record just after it in the
+    file; the first and last records have one neighbour and are never late.
+    Comparing with both neighbours keeps one mistyped future date from
+    marking its neighbours late.  The dates are compared inside each file's
+    row, in record order, so no shuffle is needed.
+    """
+    at = [n for n, _ in columns].index(date_column)
+    kind = dict(columns)[date_column]
+    dates = F.transform("_records", lambda p: typed_value(field_text(_field(p["f"], at)), kind))
+
+    def months_late(d, i):
+        # Positions are 1-based: the record itself is at i + 1.  The first record has no previous one.
+        prev = F.when(i > 0, F.try_element_at(F.col("_dates"), F.greatest(i, F.lit(1))))
+        nxt = F.try_element_at(F.col("_dates"), i + 2)
+        nearest = F.least(prev, nxt)
+        late = prev.isNotNull() & nxt.isNotNull() & d.isNotNull() & (d <= F.add_months(nearest, -1))
+        return F.when(late, F.floor(F.months_between(nearest, d)).cast("int"))
+
+    flagged = (parsed.filter("accepted").withColumn("_dates", dates)
+               .withColumn("_late", F.transform(F.col("_dates"), months_late)))
+    return flagged.orderBy("file_name").select(
+        "file_name",
+        F.size(F.filter("_dates", lambda d: d.isNotNull())).cast("long").alias("dated_rows"),
+        F.size(F.filter("_late", lambda m: m.isNotNull())).cast("long").alias("late_rows"),
+        F.array_max("_late").alias("max_months_late"),
+    )
+
+
 def load_drop_files(
     files: DataFrame, spread: int | None = None, columns: Columns = STAGING_COLUMNS
 ) -> tuple[DataFrame, DataFrame]:

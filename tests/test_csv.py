@@ -143,26 +143,41 @@ def test_rejection_reasons(spark):
     }
 
 
+def _add_months(d, n):
+    import calendar
+
+    y, m = divmod(d.year * 12 + d.month - 1 + n, 12)
+    last = calendar.monthrange(y, m + 1)[1]
+    return dt.date(y, m + 1, min(d.day, last))
+
+
+def _whole_months_between(later, earlier):
+    import calendar
+
+    months = (later.year - earlier.year) * 12 + later.month - earlier.month
+    both_month_ends = (later.day == calendar.monthrange(later.year, later.month)[1]
+                       and earlier.day == calendar.monthrange(earlier.year, earlier.month)[1])
+    return months if both_month_ends or later.day >= earlier.day else months - 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_late_rows_per_file(spark, data_root, scale):
-    from collections import Counter
-
     from starmart import queries as q
 
     folder = f"{data_root}/{scale}"
+    at = STAGING_NAMES.index("sale_date")
     exp = {}
     for r in pq.read_table(f"{folder}/mock_csv.parquet").to_pylist():
         _, ok, typed = bf.parse_file(r["content"])
         if not ok:
             continue
-        at = STAGING_NAMES.index("sale_date")
-        months = Counter(t[at].year * 12 + t[at].month - 1 for t in typed if t[at] is not None)
-        if not months:
-            continue
-        period = min(months, key=lambda m: (-months[m], m))
-        late = {m: n for m, n in months.items() if m < period}
-        exp[r["file_name"]] = (f"{period // 12:04d}-{period % 12 + 1:02d}", sum(months.values()),
-                               sum(late.values()), max((period - m for m in late), default=None))
-    got = {r.file_name: (r.period, r.dated_rows, r.late_rows, r.max_months_late)
+        dates = [t[at] for t in typed]
+        late = []
+        for i in range(1, len(dates) - 1):
+            d, prev, nxt = dates[i], dates[i - 1], dates[i + 1]
+            if None not in (d, prev, nxt) and d <= _add_months(min(prev, nxt), -1):
+                late.append(_whole_months_between(min(prev, nxt), d))
+        exp[r["file_name"]] = (sum(d is not None for d in dates), len(late), max(late, default=None))
+    got = {r.file_name: (r.dated_rows, r.late_rows, r.max_months_late)
            for r in q.late_rows_per_file(spark, folder).collect()}
-    assert got == exp and exp
+    assert got == exp and any(v[1] for v in exp.values())
