@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,17 +44,15 @@ def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int
     """Write the staging table ``mock_data``, the per-file report and the rejected files with
     their reasons under ``folder``.
 
-    Returns (staging rows, rejected files).  The parsed files are kept
-    (memory, spilling to disk) between the report and the rows, so each file
-    is tokenized once; a lost executor's share is parsed again from lineage.
+    Returns (staging rows, rejected files).  The report and the rows each
+    parse the files: caching the parsed text in between would hold about
+    three times the raw CSV on the executors, which costs more than parsing
+    again once the drops are large.
     """
-    parsed = parse_drop_files(files, spread or spread_for(files)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_overwrite(file_report(parsed), table_path(folder, "file_report"))
-        rejected = write_counted(rejection_report(parsed), table_path(folder, REJECTS_TABLE))
-        return write_counted(staging_rows(parsed), table_path(folder, "mock_data")), rejected
-    finally:
-        parsed.unpersist()
+    parsed = parse_drop_files(files, spread or spread_for(files))
+    write_overwrite(file_report(parsed), table_path(folder, "file_report"))
+    rejected = write_counted(rejection_report(parsed), table_path(folder, REJECTS_TABLE))
+    return write_counted(staging_rows(parsed), table_path(folder, "mock_data")), rejected
 
 
 def build_star(staging: DataFrame) -> dict[str, DataFrame]:

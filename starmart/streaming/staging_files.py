@@ -40,6 +40,8 @@ def start_staging_file_stream(files: DataFrame, staging_path: str, report_path:
     and the rejected files with their reasons under ``<report_path>_rejected``."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        # A micro-batch holds a bounded number of files, so its parsed form is
+        # kept between the three writes instead of being parsed three times.
         parsed = parse_drop_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             staging_rows(parsed).write.mode("overwrite").parquet(f"{staging_path}/{BATCH_COLUMN}={batch_id}")
