@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from starmart.plans import marts, star
 from starmart.schema import MART_SORT_KEYS
-from starmart.sources.csv_drops import file_report, parse_drop_files, rejection_report, spread_for, staging_rows
+from starmart.sources.csv_drops import (
+    file_report,
+    parse_drop_files,
+    rejection_report,
+    spread_for,
+    staging_rows,
+    tokenize_accepted,
+)
 from starmart.sources.sinks import write_counted, write_overwrite, write_sorted
 from starmart.sources.tables import StarTables, read_staging, table_path
 
@@ -44,15 +51,21 @@ def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int
     """Write the staging table ``mock_data``, the per-file report and the rejected files with
     their reasons under ``folder``.
 
-    Returns (staging rows, rejected files).  The report and the rows each
-    parse the files: caching the parsed text in between would hold about
-    three times the raw CSV on the executors, which costs more than parsing
-    again once the drops are large.
+    Returns (staging rows, rejected files).  Every file is validated once,
+    for the per-file report.  The rows then come from the accepted files,
+    only tokenized again, and the reasons from the rejected files, validated
+    again; each is picked with a semi-join on the small written report, which
+    Spark broadcasts when its measured size allows.  Caching the parsed text
+    instead would hold about three times the raw CSV on the executors.
     """
-    parsed = parse_drop_files(files, spread or spread_for(files))
-    write_overwrite(file_report(parsed), table_path(folder, "file_report"))
-    rejected = write_counted(rejection_report(parsed), table_path(folder, REJECTS_TABLE))
-    return write_counted(staging_rows(parsed), table_path(folder, "mock_data")), rejected
+    spread = spread or spread_for(files)
+    write_overwrite(file_report(parse_drop_files(files, spread)), table_path(folder, "file_report"))
+    report = spark.read.parquet(table_path(folder, "file_report"))
+    accepted = files.join(report.filter("accepted").select("file_name"), "file_name", "left_semi")
+    refused = files.join(report.filter(~F.col("accepted")).select("file_name"), "file_name", "left_semi")
+    rejected = write_counted(rejection_report(parse_drop_files(refused)), table_path(folder, REJECTS_TABLE))
+    rows = staging_rows(tokenize_accepted(accepted, spread))
+    return write_counted(rows, table_path(folder, "mock_data")), rejected
 
 
 def build_star(staging: DataFrame) -> dict[str, DataFrame]:

@@ -98,18 +98,27 @@ def parse_drop_files(files: DataFrame, spread: int | None = None, columns: Colum
     other columns.  ``spread`` first deals the files round-robin over that
     many partitions, for inputs that pack many large files into few splits.
     """
+    staged = _tokenized(files, spread)
+    return (
+        staged.withColumn("records", F.size("_records").cast("long"))
+        .withColumn("accepted", only_records(F.col("_text")) & F.forall("_records", _record_check(columns)))
+        .drop("_text")
+    )
+
+
+def _tokenized(files: DataFrame, spread: int | None) -> DataFrame:
     if spread:
         files = files.repartition(spread)
     text = strip_bom(F.col("content"))
     staged = files.withColumn("_text", text).withColumn(
         "_parsed", F.transform(records(F.col("_text")), lambda r: F.struct(r.alias("rec"), raw_fields(r).alias("f"))))
     body = F.slice(F.col("_parsed"), 2, F.greatest(F.size("_parsed") - 1, F.lit(0)))
-    staged = staged.withColumn("_records", body).drop("_parsed")
-    return (
-        staged.withColumn("records", F.size("_records").cast("long"))
-        .withColumn("accepted", only_records(F.col("_text")) & F.forall("_records", _record_check(columns)))
-        .drop("_text")
-    )
+    return staged.withColumn("_records", body).drop("_parsed")
+
+
+def tokenize_accepted(files: DataFrame, spread: int | None = None) -> DataFrame:
+    """Records of files already known to be accepted, ready for ``staging_rows``, without validating again."""
+    return _tokenized(files, spread).drop("_text").withColumn("accepted", F.lit(True))
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
@@ -118,26 +127,35 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 
 def rejection_report(parsed: DataFrame, columns: Columns = STAGING_COLUMNS) -> DataFrame:
-    """Rejected files with the reason: the first bad record and what is wrong with it."""
+    """Why each file is rejected: the first bad record and what is wrong with it.
+
+    ``problem`` is NULL for an accepted file.  Pass only rejected files where
+    possible: each is then validated once, to find its first bad record.  Do
+    not filter on ``problem`` afterwards: Spark would push that filter below
+    the projections and repeat the search inside every use of the bad record.
+    """
     check = _record_check(columns)
     # The first bad record is found once per file and kept as a column, so the
     # reason below inspects that one record instead of the whole file again.
-    located = (parsed.filter(~F.col("accepted"))
-               .withColumn("_first_bad", F.array_position(F.transform("_records", lambda p: ~check(p)), True))
+    located = (parsed.withColumn("_first_bad", F.array_position(F.transform("_records", lambda p: ~check(p)), True))
                .withColumn("_bad", F.when(F.col("_first_bad") > 0,
                                           F.element_at("_records", F.col("_first_bad").cast("int")))))
-    reason = (F.when(F.col("_first_bad") == 0, F.lit("text outside the records (unbalanced quote)"))
-              .otherwise(F.concat(F.lit("record "), F.col("_first_bad").cast("string"), F.lit(": "),
-                                  _record_problem(columns)(F.col("_bad")))))
+    reason = (F.when(F.col("_first_bad") > 0,
+                     F.concat(F.lit("record "), F.col("_first_bad").cast("string"), F.lit(": "),
+                              _record_problem(columns)(F.col("_bad"))))
+              .when(~F.col("accepted"), F.lit("text outside the records (unbalanced quote)")))
     return located.select("file_name", "records", reason.alias("problem"))
 
 
 def staging_rows(parsed: DataFrame, with_source: bool = False, columns: Columns = STAGING_COLUMNS) -> DataFrame:
     """Typed rows of the accepted files (the 50 staging columns by default); repeats stay repeated."""
-    # Exploding NULL for a rejected file yields no rows.  Unlike a filter, this
-    # cannot be pushed below the projection, so each file is tokenized once.
+    # A rejected file's records become NULL and yield no row.  The outer form
+    # and the filter on the generated column keep Spark from inferring a
+    # "non-empty" filter on the records and pushing it below the projection
+    # (and below any repartition), which would tokenize each file twice.
     kept = F.when(F.col("accepted"), F.col("_records"))
-    rec = parsed.select("file_name", F.posexplode(kept).alias("record_no", "_p"))
+    rec = (parsed.select("file_name", F.posexplode_outer(kept).alias("record_no", "_p"))
+           .filter(F.col("_p").isNotNull()))
     # Unquote first, type second: two small projections compile and run
     # faster than one with every field's text repeated inside its conversion.
     source = [F.col("file_name").alias("source_file"), (F.col("record_no") + 1).alias("source_record")]

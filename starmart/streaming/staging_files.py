@@ -46,7 +46,7 @@ def start_staging_file_stream(files: DataFrame, staging_path: str, report_path:
         try:
             staging_rows(parsed).write.mode("overwrite").parquet(f"{staging_path}/{BATCH_COLUMN}={batch_id}")
             file_report(parsed).write.mode("overwrite").parquet(f"{report_path}/{BATCH_COLUMN}={batch_id}")
-            rejection_report(parsed).write.mode("overwrite").parquet(
+            rejection_report(parsed.filter(~F.col("accepted"))).write.mode("overwrite").parquet(
                 f"{report_path}_rejected/{BATCH_COLUMN}={batch_id}")
         finally:
             parsed.unpersist()

@@ -131,7 +131,8 @@ def test_empty_first_and_last_fields(spark):
 
 def test_rejection_reasons(spark):
     files = spark.createDataFrame([(n, c) for n, (c, _, _) in FILES.items()], "file_name string, content string")
-    reasons = {r.file_name: r.problem for r in csv_drops.rejection_report(csv_drops.parse_drop_files(files)).collect()}
+    reasons = {r.file_name: r.problem for r in csv_drops.rejection_report(csv_drops.parse_drop_files(files)).collect()
+               if r.problem is not None}
     assert reasons == {
         "bad_number.csv": "record 2: invalid sale_quantity",
         "bad_date.csv": "record 1: invalid sale_date",
