@@ -182,3 +182,14 @@ def test_late_rows_per_file(spark, data_root, scale):
     got = {r.file_name: (r.dated_rows, r.late_rows, r.max_months_late)
            for r in q.late_rows_per_file(spark, folder).collect()}
     assert got == exp and any(v[1] for v in exp.values())
+
+
+def test_late_rows_on_hand_made_files(spark):
+    # Made-up drops: one record two months late, one mistyped future date, and a two-record file.
+    dates = ["2021-05-10", "2021-03-01", "2021-05-12", "2040-02-29", "2021-05-20", "2021-05-21"]
+    one = HEADER + "\n" + "\n".join(record(id=str(i), sale_date=f'"{d}"') for i, d in enumerate(dates)) + "\n"
+    two = HEADER + "\n" + record(id="1", sale_date='"2021-05-10"') + "\n" + record(id="2", sale_date='"2020-01-01"') + "\n"
+    files = spark.createDataFrame([("one.csv", one), ("two.csv", two)], "file_name string, content string")
+    got = {r.file_name: (r.dated_rows, r.late_rows, r.max_months_late)
+           for r in csv_drops.late_rows(csv_drops.parse_drop_files(files)).collect()}
+    assert got == {"one.csv": (6, 1, 2), "two.csv": (2, 0, None)}
