@@ -93,15 +93,16 @@ def _record_problem(columns: Columns):
 def parse_drop_files(files: DataFrame, spread: int | None = None, columns: Columns = STAGING_COLUMNS) -> DataFrame:
     """Tokenize and validate each file against ``columns`` (name, kind), by position.
 
-    Returns ``file_name``, ``records`` (records after the header), ``accepted``
-    and ``_records`` (each record with its raw fields), plus the input's
-    other columns.  ``spread`` first deals the files round-robin over that
+    Returns ``file_name``, ``records`` (records after the header), ``accepted``,
+    ``_records`` (each record with its raw fields) and ``_clean`` (nothing but
+    records in the text), plus the input's other columns.  ``spread`` first deals the files round-robin over that
     many partitions, for inputs that pack many large files into few splits.
     """
     staged = _tokenized(files, spread)
     return (
         staged.withColumn("records", F.size("_records").cast("long"))
-        .withColumn("accepted", only_records(F.col("_text")) & F.forall("_records", _record_check(columns)))
+        .withColumn("_clean", only_records(F.col("_text")))
+        .withColumn("accepted", F.col("_clean") & F.forall("_records", _record_check(columns)))
         .drop("_text")
     )
 
@@ -143,7 +144,7 @@ def rejection_report(parsed: DataFrame, columns: Columns = STAGING_COLUMNS) -> D
     reason = (F.when(F.col("_first_bad") > 0,
                      F.concat(F.lit("record "), F.col("_first_bad").cast("string"), F.lit(": "),
                               _record_problem(columns)(F.col("_bad"))))
-              .when(~F.col("accepted"), F.lit("text outside the records (unbalanced quote)")))
+              .when(~F.col("_clean"), F.lit("text outside the records (unbalanced quote)")))
     return located.select("file_name", "records", reason.alias("problem"))
 
 
