@@ -3,6 +3,7 @@
     python -m starmart list
     python -m starmart run top_products_by_quantity /data/warehouse
     python -m starmart run mart_sales_time /data/warehouse --output /data/out/sales_time --format parquet
+    python -m starmart run mart_sales_time /data/warehouse --explain
 
 With ``spark-submit`` the cluster's session is picked up; without it a local
 session is started.
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--rows", type=int, default=20, help="rows to print when no output is given")
+    run.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
 
     names = available()
@@ -55,7 +57,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.getActiveSession() or local_session()
     df = names[args.query](spark, args.folder)
-    if args.output:
+    if args.explain:
+        df.explain("formatted")
+    elif args.output:
         writer = df.write.mode("overwrite")
         if args.format == "csv":
             writer = writer.option("header", True)

@@ -15,3 +15,9 @@ def test_run_writes_output(spark, sf0001, scratch):
     assert main(["run", "yearly_revenue", sf0001, "--output", f"{scratch}/out", "--format", "csv"]) == 0
     back = spark.read.option("header", True).csv(f"{scratch}/out")
     assert back.columns == ["year_num", "year_revenue"] and back.count() > 0
+
+
+def test_explain(sf0001, capsys):
+    assert main(["run", "mart_sales_time", sf0001, "--explain"]) == 0
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "PushedFilters: [IsNotNull(date_id)]" in plan
