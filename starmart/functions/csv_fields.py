@@ -58,7 +58,7 @@ def well_formed(record: Column, fields: Column) -> Column:
 def field_text(raw: Column) -> Column:
     """Value text of a raw field: NULL for a bare empty field, unquoted text otherwise."""
     quoted = raw.startswith('"')
-    unquoted = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
+    unquoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw == "", F.lit(None).cast("string")).when(quoted, unquoted).otherwise(raw)
 
 

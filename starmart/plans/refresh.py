@@ -63,7 +63,7 @@ def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int
     report = spark.read.parquet(table_path(folder, "file_report"))
     accepted = files.join(report.filter("accepted").select("file_name"), "file_name", "left_semi")
     refused = files.join(report.filter(~F.col("accepted")).select("file_name"), "file_name", "left_semi")
-    rejected = write_counted(rejection_report(parse_drop_files(refused)), table_path(folder, REJECTS_TABLE))
+    rejected = write_counted(rejection_report(parse_drop_files(refused, spread)), table_path(folder, REJECTS_TABLE))
     rows = staging_rows(tokenize_accepted(accepted, spread))
     return write_counted(rows, table_path(folder, "mock_data")), rejected
 
