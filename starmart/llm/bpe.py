@@ -14,18 +14,21 @@ rows are encoded alike and all returned; an empty table gives an empty result.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: Characters without white space from which a stretch is encoded in halves.
 UNSPLIT_CHARS = 2048
 #: Distinct words after which a worker forgets those it has not met lately.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 #: Documents encoded and returned at a time.
 ROWS_AT_ONCE = 128
 
@@ -42,6 +45,31 @@ def _splits_cleanly(text: str, at: int) -> bool:
     return not unicodedata.combining(after) and composed == apart
 
 
+class _Words:
+    """Distinct words, by their UTF-8 bytes, with their token ids one after another."""
+
+    def __init__(self):
+        self.place: dict[bytes, int] = {}
+        self._ids, self._ends = array("i"), array("q", [0])
+
+    def add(self, word: bytes, ids: Sequence[int]) -> None:
+        self.place[word] = len(self.place)
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
+
+    def ids_of(self, word: bytes) -> Sequence[int]:
+        at = self.place[word]
+        return self._ids[self._ends[at]: self._ends[at + 1]]
+
+    def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``places``, in order, and how many each word has."""
+        ends = np.frombuffer(self._ends, dtype=np.int64)
+        starts, counts = ends[places], ends[places + 1] - ends[places]
+        before = np.cumsum(counts) - counts
+        index = np.repeat(starts - before, counts) + np.arange(counts.sum())
+        return (np.frombuffer(self._ids, dtype=np.int32)[index] if len(index) else np.zeros(0, np.int32)), counts
+
+
 class TextCoder:
     """A tokenizer file with a memory of words already encoded."""
 
@@ -52,10 +80,12 @@ class TextCoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._unsplit_chars = unsplit_chars
-        #: Words by their UTF-8 bytes.  When the recent ones are many they become the older ones, and
-        #: only those that are met again are taken over.
-        self._recent: dict[bytes, tuple[int, str, str]] = {}
-        self._older: dict[bytes, tuple[int, str, str]] = {}
+        #: When the recent words are many they become the older ones, and only those that are met again
+        #: are taken over.
+        self._recent, self._older = _Words(), _Words()
+        self._token_texts: pa.Array | None = None
+        whole, *parts = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in ("Ab.", "ab", "."))
+        self._plain = whole == parts[0] + parts[1]
 
     def _encode(self, texts: list[str], starts: list[int]) -> list[_Tokens]:
         """Tokens of each text as (start, end, number among tokens of that span, id)."""
@@ -119,37 +149,51 @@ class TextCoder:
             parts = joined
         return [token[3] for token in parts[0]]
 
-    def _entries(self, words: list[bytes]) -> Iterator[tuple[bytes, tuple[int, str, str]]]:
-        """Number of tokens, ids and decoded text of each word."""
+    def _plain_parts(self, word: bytes) -> list[bytes]:
+        """The known words that a word of ASCII letters, perhaps with a stop or comma after it, stands for."""
+        letters, mark = (word[:-1], [word[-1:]]) if word[-1:] in (b".", b",") else (word, [])
+        return [letters.lower(), *mark] if self._plain and letters.isalpha() else [word]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words; capitals and closing marks are taken from their plain parts where that is exact."""
+        parts = {word: self._plain_parts(word) for word in words}
+        self._encode_words(list({part for own in parts.values() for part in own}.difference(self._recent.place)))
+        for word, own in parts.items():
+            if word not in self._recent.place:
+                self._recent.add(word, [i for part in own for i in self._recent.ids_of(part)])
+
+    def _encode_words(self, words: list[bytes]) -> None:
         texts = [word.decode() for word in words]
         short = [text for text in texts if len(text) <= self._unsplit_chars]
         encodings = iter(self._tokenizer.encode_batch_fast(short, add_special_tokens=False))
         for word, text in zip(words, texts, strict=True):
-            ids = next(encodings).ids if len(text) <= self._unsplit_chars else self.unsplit_ids(text)
-            yield word, (len(ids), " ".join(map(str, ids)), self._tokenizer.decode(ids, skip_special_tokens=False))
+            self._recent.add(word, next(encodings).ids if len(text) <= self._unsplit_chars else self.unsplit_ids(text))
 
-    def encode_texts(self, texts: list[bytes | None]) -> list[tuple[int, str, str]]:
-        """Per UTF-8 text: number of tokens, their ids joined by spaces, and the decoded text."""
+    def encode_texts(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 texts in one array, and where each text's begin and end in it."""
         split = [(text or b"").split() for text in texts]
         words = set().union(*split)
-        if len(self._recent) + len(words) > REMEMBERED_WORDS:
-            self._older, self._recent = self._recent, {}
-        known, older = self._recent, self._older
+        if len(self._recent.place) + len(words) > REMEMBERED_WORDS:
+            self._older, self._recent = self._recent, _Words()
         unseen = []
-        for word in words.difference(known):
-            if word in older:
-                known[word] = older[word]
+        for word in words.difference(self._recent.place):
+            if word in self._older.place:
+                self._recent.add(word, self._older.ids_of(word))
             else:
                 unseen.append(word)
-        known.update(self._entries(unseen))
-        result = []
-        for text in split:
-            found = [known[word] for word in text]
-            counts, ids, decoded = zip(*found, strict=True) if found else ((), (), ())
-            if 0 in counts:
-                ids, decoded = filter(None, ids), [d for n, _, d in found if n]
-            result.append((sum(counts), " ".join(ids), " ".join(decoded)))
-        return result
+        self._learn(unseen)
+        place = self._recent.place
+        chosen = np.array([place[word] for text in split for word in text], dtype=np.int64)
+        ids, counts = self._recent.gather(chosen)
+        ends = np.cumsum([0, *map(len, split)])
+        return ids, np.concatenate(([0], np.cumsum(counts)))[ends]
+
+    def decoded(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The decoded text of each run of ids: their tokens' texts, joined by spaces."""
+        if self._token_texts is None:
+            size = self._tokenizer.get_vocab_size()
+            self._token_texts = pa.array([self._tokenizer.decode([i], skip_special_tokens=False) for i in range(size)])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self._token_texts.take(pa.array(ids))), " ")
 
 
 @lru_cache(maxsize=2)
@@ -158,10 +202,10 @@ def _coder(tokenizer_file: str) -> TextCoder:
 
 
 def encoded_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_tokens``, ``ids`` (joined by spaces) and ``decoded``.
+    """One row per document: ``doc_id``, its token ``ids`` and the text ``decoded`` from them.
 
     ``tokenizer_file`` must be readable on every executor.  It must be a tokenizer that drops white
-    space, whose decoder joins tokens by spaces.
+    space and names no decoder, so that decoded tokens are joined by spaces.
     """
     slim = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
@@ -170,23 +214,23 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(first, ROWS_AT_ONCE)
-                counts, ids, decoded = zip(*coder.encode_texts(rows["text"].to_pylist()), strict=True)
+                ids, offsets = coder.encode_texts(rows["text"].to_pylist())
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                    ["doc_id", "n_tokens", "ids", "decoded"],
+                    [rows["doc_id"], lists, coder.decoded(ids, offsets)], ["doc_id", "ids", "decoded"]
                 )
 
     schema = StructType([
-        slim.schema["doc_id"], StructField("n_tokens", LongType()),
-        StructField("ids", StringType()), StructField("decoded", StringType()),
+        slim.schema["doc_id"], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType()),
     ])
     return slim.mapInArrow(encode, schema)
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per document: ``n_tokens`` and SHA-256 digests of its ids and of its decoded text."""
+    """Per document: ``n_tokens`` and SHA-256 digests of its ids (joined by spaces) and decoded text."""
     return encoded_documents(docs, tokenizer_file).select(
-        "doc_id", "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
