@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, quality_rules, url_rules
+from starmart.llm import bpe, quality_rules, secrets, url_rules
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -46,3 +46,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and whether it is kept, judged with its source as host."""
     return quality_rules.document_verdicts(read_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's credential spans, judged live or copied by how many sources have them."""
+    return secrets.secret_report(read_table(spark, folder, "documents"))
