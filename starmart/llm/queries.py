@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, quality_rules, secrets, simhash, url_rules
+from starmart.llm import bpe, decontamination, page_text, quality_model, quality_rules, secrets, simhash, url_rules
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -63,3 +63,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark question found in a document, with the share of the question that is there."""
     found = decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "item_id", "share")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text, without menus, notices, adverts, comments and other furniture."""
+    return page_text.page_texts(read_table(spark, folder, "pages"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality as voted by simple labellers and as scored by the model that learnt from them."""
+    return quality_model.quality_scores(read_table(spark, folder, "documents"))
