@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, page_text, quality_model, quality_rules, secrets, simhash, url_rules
+from starmart.llm import bpe, decontamination, ngram_model, page_text, quality_model, quality_rules, secrets, simhash, url_rules
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +73,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality as voted by simple labellers and as scored by the model that learnt from them."""
     return quality_model.quality_scores(read_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a model of the documents outside the held-out seventh."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return ngram_model.text_scores(read_table(spark, folder, "documents"), held_out)
