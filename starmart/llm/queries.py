@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, ngram_model, page_text, quality_model, quality_rules, secrets, simhash, url_rules
+from starmart.llm import bpe, decontamination, ngram_model, page_text, quality_model, quality_rules, repeated_passages, secrets, simhash, url_rules
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +79,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability under a model of the documents outside the held-out seventh."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return ngram_model.text_scores(read_table(spark, folder, "documents"), held_out)
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document's text is repeated anywhere in the corpus, and a digest of the rest."""
+    cut = repeated_passages.without_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
