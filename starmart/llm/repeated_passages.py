@@ -163,8 +163,9 @@ def _counted(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
                 )
 
     windows = stored(pieces.mapInArrow(rows, "window bigint, place bigint, document bigint, start bigint"), "windows")
-    repeated = (
-        windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    repeated = stored(
+        windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last"),
+        "repeated-windows",
     )
     hits = windows.join(repeated, "window")
     return (hits.where("place != first") if keep_first else hits).select(
@@ -180,13 +181,14 @@ def repeated_spans(
     found = stored(
         _anchor_rows(texts, length, gram).withColumn("place", F.monotonically_increasing_id()), "anchors"
     )
-    repeated = (
-        found.groupBy("anchor")
-        .agg(F.min("cover").alias("low"), F.max("cover").alias("high"), F.min("place").alias("first"), F.count(F.lit(1)).alias("count"))
-        .where(F.col("count") > 1)
-        .select("anchor", "first", (F.col("low") == F.col("high")).alias("equal"))
+    bounds = [F.min("cover").alias("low"), F.max("cover").alias("high"), F.min("place").alias("first")]
+    # Stored counts let adaptive execution split a frequent anchor's rows in the joins with them.
+    repeated = stored(
+        found.groupBy("anchor").agg(*bounds, F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
+        .select("anchor", "first", (F.col("low") == F.col("high")).alias("equal")),
+        "repeated-anchors",
     )
-    hits = stored(found.join(repeated, "anchor"), "repeated-anchors")
+    hits = stored(found.join(repeated, "anchor"), "anchor-hits")
     mixed = hits.where(~F.col("equal")).drop("first")
     classes = stored(
         mixed.groupBy("anchor", "cover").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("count")), "covers"
