@@ -35,7 +35,7 @@ SEED = 42
 #: Fingerprints in one bucket beyond which it is split on further bits.
 LARGE_BUCKET = 4096
 #: Texts whose shingle bits are summed at a time.
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 32
 PIVOTS = np.random.default_rng(7).integers(0, 1 << 64, 16, dtype=np.uint64)
 
 
@@ -53,18 +53,15 @@ def shingle_hashes(text: bytes, size: int) -> list[int]:
 def fingerprints(texts: list[bytes | None], size: int) -> np.ndarray:
     """The SimHash of each text: a bit is set if it is in over half of the shingle hashes."""
     result = np.zeros(len(texts), dtype=np.uint64)
-    for first in range(0, len(texts), TEXTS_AT_ONCE):
-        hashes = [shingle_hashes(text or b"", size) for text in texts[first: first + TEXTS_AT_ONCE]]
-        counts = np.array([len(own) for own in hashes])
-        filled = np.flatnonzero(counts)
-        if not len(filled):
-            continue
+    hashes = [shingle_hashes(text or b"", size) for text in texts]
+    counts = np.array([len(own) for own in hashes], dtype=np.int64)
+    filled = np.flatnonzero(counts)
+    if len(filled):
         values = np.array([value for own in hashes for value in own], dtype=">u8")
         bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1)
         starts = (np.cumsum(counts) - counts)[filled]
         sums = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-        majority = sums * 2 > counts[filled, None]
-        result[first + filled] = np.packbits(majority, axis=1).view(">u8").ravel()
+        result[filled] = np.packbits(sums * 2 > counts[filled, None], axis=1).view(">u8").ravel()
     return result
 
 
@@ -73,7 +70,10 @@ def with_fingerprint(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     @arrow_udf(LongType())
     def fingerprint(text: pa.Array) -> pa.Array:
-        return pa.array(fingerprints(text.to_pylist(), shingle_words).view(np.int64))
+        parts = [np.zeros(0, dtype=np.uint64)]
+        for first in range(0, len(text), TEXTS_AT_ONCE):
+            parts.append(fingerprints(text.slice(first, TEXTS_AT_ONCE).to_pylist(), shingle_words))
+        return pa.array(np.concatenate(parts).view(np.int64))
 
     return docs.withColumn("fingerprint", fingerprint(F.col("text").cast("binary")))
 
