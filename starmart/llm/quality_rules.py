@@ -142,7 +142,8 @@ def judge(measured: DataFrame, host: str, prefix: str = "") -> DataFrame:
 
     ``measured`` is read twice, so pass a stored table.
     """
-    rates = host_rates(measured, host, prefix)
+    # Stored, its size is known, so it is broadcast only if small and documents stay where they are.
+    rates = stored(host_rates(measured, host, prefix), "host-rates")
     words, repeated = F.col(prefix + "n_words"), F.col(prefix + "n_repeat_words")
     base_failed = (words < MIN_WORDS) | (repeated * 100 > words * MAX_REPEAT_PERCENT)
     suspicious = reduce(
