@@ -1,13 +1,13 @@
 """CSV tokenizing and typing as column expressions.
 
 The drop format: comma-separated fields, text and dates double-quoted with
-doubled quotes inside, quoted fields may span lines, records end with ``\\n``.
+doubled quotes inside, quoted fields may span lines, records end with ``\\n`` or ``\\r\\n``.
 A bare empty field is NULL and a quoted empty field is empty text.
 
 Tokenizing uses possessive regular expressions, so it runs inside the JVM
 without backtracking and without recursion on long quoted text:
 
-* a record is a non-empty run of unquoted non-newline characters and quoted strings;
+* a record is a run of unquoted characters and quoted strings up to a line end outside quotes;
 * a field is a quoted string or a run of characters without comma or quote,
   each one after a comma; the record gets a leading comma first, so that
   every field match is non-empty (an empty match would make the matcher skip
@@ -22,28 +22,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RECORD_PATTERN = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
+RECORD_PATTERN = r'((?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")*+)\r?\n'
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 BYTE_ORDER_MARK = "\ufeff"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_US_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def strip_bom(content: Column) -> Column:
     return F.regexp_replace(content, "^" + BYTE_ORDER_MARK, "")
 
 
+def _ended(content: Column) -> Column:
+    """``content`` with a line end after its last record."""
+    return F.when((content == "") | content.endswith("\n"), content).otherwise(F.concat(content, F.lit("\n")))
+
+
 def records(content: Column) -> Column:
-    """All records of a file's text, as an array of strings (blank lines are not records)."""
-    return F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0)
+    """All records of a file's text, as an array of strings; a blank line is a record of one empty field."""
+    return F.regexp_extract_all(_ended(content), F.lit(RECORD_PATTERN), 1)
 
 
 def only_records(content: Column) -> Column:
-    """True when nothing but newlines lies outside the records (no stray quote)."""
-    return F.regexp_replace(content, RECORD_PATTERN, "").rlike(r"\A\n*\z")
+    """True when the text is nothing but records (no stray quote)."""
+    return F.regexp_replace(_ended(content), RECORD_PATTERN, "") == ""
 
 
 def raw_fields(record: Column) -> Column:
@@ -73,8 +78,9 @@ def typed_value(text: Column, kind: str) -> Column:
         target = "decimal(10,2)" if kind == "money" else "decimal(3,2)"
         return F.when(text.rlike(_DECIMAL), text.try_cast(target))
     if kind == "date":
-        return (F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
-                .when(text.rlike(_US_DATE), F.try_to_date(text, "M/d/yyyy")))
+        day = (F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+               .when(text.rlike(_US_DATE), F.try_to_date(text, "M/d/yyyy")))
+        return F.when(F.year(day) >= 1, day)
     raise ValueError(f"unknown column kind {kind!r}")
 
 

@@ -8,7 +8,7 @@ global statistics (quantiles, correlation) are mergeable partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.topk import top_k_per_group
@@ -22,10 +22,6 @@ QUANTILE_ACCURACY = 10000  # rank error at most n / 10000
 DISTINCT_SKETCH_LG_K = 14
 
 
-def _nan_to_null(c):
-    return F.when(~F.isnan(c), c)
-
-
 def revenue_period_change(sales_time: DataFrame) -> DataFrame:
     """Each month beside the calendar month before it (January follows December)."""
     months = sales_time.select(
@@ -128,19 +124,23 @@ def approx_distinct_customers_per_month(fact: DataFrame, dim_date: DataFrame) ->
     return g.orderBy(*calendar_order("year_num", "month_num"))
 
 
+def _correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows that have both values; NULL where either does not vary."""
+    both = a.isNotNull() & b.isNotNull()
+    x, y = F.when(both, a), F.when(both, b)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def rating_sales_correlation(product_quality: DataFrame) -> DataFrame:
     """Pearson correlation of product rating with units sold and with revenue."""
-    r = F.col("avg_rating")
-    qty = F.col("total_quantity_sold").cast("double")
-    rev = F.col("total_revenue").cast("double")
-    g = product_quality.agg(
-        F.count(F.when(r.isNotNull() & qty.isNotNull(), F.lit(1))).alias("products"),
-        F.corr(r, qty).alias("corr_quantity"),
-        F.corr(r, rev).alias("corr_revenue"),
+    rating = F.col("avg_rating").cast("double")
+    units, revenue = F.col("total_quantity_sold").cast("double"), F.col("total_revenue").cast("double")
+    return product_quality.agg(
+        F.count(F.when(rating.isNotNull() & units.isNotNull(), F.lit(1))).alias("products"),
+        _correlation(rating, units).alias("corr_quantity"),
+        _correlation(rating, revenue).alias("corr_revenue"),
     )
-    return g.select(F.col("products").cast("long").alias("products"),
-                    _nan_to_null(F.col("corr_quantity")).alias("corr_quantity"),
-                    _nan_to_null(F.col("corr_revenue")).alias("corr_revenue"))
 
 
 # Equivalent SQL for DuckDB over the star tables, for the analyses with one exact answer.

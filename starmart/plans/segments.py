@@ -73,9 +73,9 @@ def store_name_collisions(sales_stores: DataFrame) -> DataFrame:
     """Store names carried by more than one store, with their stores, cities and revenue.
 
     Store reports show names without ids; this lists the names a reader could
-    mistake for one store.  It reads the store mart, one row per store.
+    mistake for one store.  Unnamed stores share no name.  It reads the store mart, one row per store.
     """
-    g = sales_stores.groupBy("store_name").agg(
+    g = sales_stores.filter(F.col("store_name").isNotNull()).groupBy("store_name").agg(
         F.count(F.lit(1)).alias("stores"), F.count_distinct("store_city").alias("cities"),
         F.sum("total_revenue").alias("_revenue"))
     return g.filter(F.col("stores") > 1).orderBy(F.col("stores").desc(), F.col("store_name").asc_nulls_last()).select(
@@ -96,5 +96,6 @@ STORE_NAME_COLLISIONS_SQL = """
 SELECT d.store_name, count(DISTINCT d.store_id) AS stores, count(DISTINCT d.store_city) AS cities,
        CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue
 FROM fact_sales f JOIN dim_stores d ON f.store_id = d.store_id
+WHERE d.store_name IS NOT NULL
 GROUP BY d.store_name HAVING count(DISTINCT d.store_id) > 1
 ORDER BY stores DESC, d.store_name NULLS LAST"""

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import analytics, marts, quality, refresh, reports, segments, star
 from starmart.session import fresh_folder
 from starmart.sources import csv_drops
-from starmart.sources.tables import StarTables, read_staging, read_table, table_path
-from starmart.streaming import sales_time
+from starmart.sources.tables import StarTables, read_staging, read_table, stream_path, table_path
+from starmart.streaming import sales_time, staging_files
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,6 +379,17 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def sales_time_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly summary maintained by a stream over the staging table's files."""
     out = fresh_folder(spark, "sales-time")
-    rows = sales_time.staging_stream(spark, folder, max_files_per_trigger=1, glob="mock_data.parquet")
+    rows = sales_time.staging_stream(spark, stream_path(folder, "mock_data"))
     sales_time.start_sales_time_stream(rows, f"{out}/summary", f"{out}/checkpoint").awaitTermination()
     return sales_time.read_summary(spark, f"{out}/summary")
+
+
+def staging_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table as a stream over the CSV drop files builds it."""
+    out = fresh_folder(spark, "file-stream")
+    schema = "file_name string, arrived_at timestamp, content string"
+    files = spark.readStream.schema(schema).option("maxFileAge", staging_files.ANY_AGE).parquet(stream_path(folder, "mock_csv"))
+    query = staging_files.start_staging_file_stream(
+        files.select("file_name", "content"), f"{out}/staging", f"{out}/file_report", f"{out}/checkpoint")
+    query.awaitTermination()
+    return staging_files.read_streamed_staging(spark, f"{out}/staging")

@@ -13,6 +13,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A path under which a stream finds table ``name``, be it one file or a folder of part files.
+
+    Streams refuse the path of a single file but accept a pattern that only that path matches.
+    """
+    return table_path(folder, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 

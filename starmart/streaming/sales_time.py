@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.numeric import exact_avg
 from starmart.schema import STAGING_SCHEMA
+from starmart.streaming.staging_files import ANY_AGE
 
 
 def monthly_sales_summary(rows: DataFrame) -> DataFrame:
@@ -43,14 +44,14 @@ def monthly_sales_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def staging_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                   glob: str | None = None) -> DataFrame:
-    """Staging rows appended as Parquet files under ``path``, read as a stream."""
-    reader = spark.readStream.schema(STAGING_SCHEMA)
+def staging_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Staging rows appended as Parquet files under ``path``, read as a stream.
+
+    Files of any age are read, also those older than what was read before.
+    """
+    reader = spark.readStream.schema(STAGING_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 

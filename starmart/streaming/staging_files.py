@@ -20,6 +20,8 @@ from starmart.sources.csv_drops import file_report, parse_drop_files, rejection_
 from starmart.sources.tables import read_staging
 
 BATCH_COLUMN = "batch_id"
+#: By default a stream ignores files a week older than the newest it has read; a copied file may well be.
+ANY_AGE = "36500d"
 
 
 def drop_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int = 16,
@@ -29,7 +31,7 @@ def drop_file_stream(spark: SparkSession, landing_path: str, max_files_per_trigg
     Up to ``max_files_per_trigger`` files, oldest first, make one micro-batch.
     """
     files = (spark.readStream.format("text").option("wholetext", True)
-             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", ANY_AGE)
              .option("pathGlobFilter", glob).load(landing_path))
     return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 

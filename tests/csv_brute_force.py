@@ -36,7 +36,7 @@ def split_records(text: str) -> list[list[tuple[bool, str]]] | None:
                 buf.append(text[j])
                 j += 1
             i = j + 1
-            if i < n and text[i] not in ',\n':
+            if i < n and text[i] not in ',\n' and text[i:i + 2] != "\r\n":
                 return None
             record.append((True, "".join(buf)))
             quoted, started = True, True
@@ -49,11 +49,13 @@ def split_records(text: str) -> list[list[tuple[bool, str]]] | None:
             field, quoted, started = [], False, True
             i += 1
             continue
+        if text[i:i + 2] == "\r\n":
+            i += 1
+            continue
         if ch == "\n":
-            if started:
-                if not quoted:
-                    record.append((False, "".join(field)))
-                out.append(record)
+            if not quoted:
+                record.append((False, "".join(field)))
+            out.append(record)
             record, field, quoted, started = [], [], False, False
             i += 1
             continue

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from starmart import queries as q
+from starmart.plans import analytics
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,10 @@ def test_correlation_of_one_product_is_null(spark):
     one = spark.createDataFrame([(4.5, 10, 100.0)], "avg_rating double, total_quantity_sold bigint, total_revenue double")
     r = rating_sales_correlation(one).first()
     assert r.products == 1 and r.corr_quantity is None and r.corr_revenue is None
+
+
+def test_correlation_without_variation_is_null(spark):
+    schema = "avg_rating double, total_quantity_sold bigint, total_revenue double"
+    for rows in ([(4.0, 1, 2.0), (4.0, 3, 5.0)], [(1.0, 2, 7.0), (4.0, 2, 7.0)]):
+        row = analytics.rating_sales_correlation(spark.createDataFrame(rows, schema)).first()
+        assert tuple(row) == (2, None, None)

@@ -34,13 +34,20 @@ EXTRA_FIELD = HEADER + "\n" + record(id="1") + ",x\n"
 DECIMAL_COMMA = HEADER + "\n" + record(id="1", product_price='"12,50"') + "\n"
 STRAY_QUOTE = HEADER + "\n" + record(id="1", customer_first_name='"Ann"x') + "\n"
 EMPTY_BODY = HEADER + "\n"
+NUMBER_WITH_NEWLINE = HEADER + "\n" + record(id='"12\n"') + "\n"
+YEAR_ZERO = HEADER + "\n" + record(id="1", sale_date='"0000-01-01"') + "\n"
+BLANK_LINE = HEADER + "\n" + record(id="1") + "\n\n" + record(id="2") + "\n"
+BLANK_END = HEADER + "\n" + record(id="1") + "\n\n"
+WINDOWS_ENDS = "\r\n".join([HEADER, record(id="8", supplier_country='"Chile"', product_description='"a\r\nb"'), ""])
 
 FILES = {
     "good.csv": (GOOD, 2, True), "bom.csv": (BOM_FILE, 1, True), "bad_number.csv": (BAD_NUMBER, 2, False),
     "bad_date.csv": (BAD_DATE, 1, False), "bad_us_date.csv": (BAD_US_DATE, 1, False),
     "quoted_empty_number.csv": (QUOTED_EMPTY_NUMBER, 1, False), "extra_field.csv": (EXTRA_FIELD, 1, False),
     "decimal_comma.csv": (DECIMAL_COMMA, 1, False), "stray_quote.csv": (STRAY_QUOTE, 1, False),
-    "empty_body.csv": (EMPTY_BODY, 0, True),
+    "empty_body.csv": (EMPTY_BODY, 0, True), "number_with_newline.csv": (NUMBER_WITH_NEWLINE, 1, False),
+    "year_zero.csv": (YEAR_ZERO, 1, False), "blank_line.csv": (BLANK_LINE, 3, False),
+    "blank_end.csv": (BLANK_END, 2, False), "windows_ends.csv": (WINDOWS_ENDS, 1, True),
 }
 
 
@@ -59,7 +66,8 @@ def test_file_verdicts(loaded):
 def test_values_are_typed_and_kept_verbatim(loaded):
     rows, _ = loaded
     by_id = {r.id: r for r in rows}
-    assert sorted(by_id) == [1, 2, 7]
+    assert sorted(by_id) == [1, 2, 7, 8]
+    assert (by_id[8].supplier_country, by_id[8].product_description) == ("Chile", "a\r\nb")
     one = by_id[1]
     assert one.customer_first_name == 'Ann "Jr"'
     assert one.product_description == "line one\nline two, with comma"
@@ -141,6 +149,10 @@ def test_rejection_reasons(spark):
         "extra_field.csv": "record 1: 51 fields instead of 50",
         "decimal_comma.csv": "record 1: invalid product_price",
         "stray_quote.csv": "record 1: misplaced quote",
+        "number_with_newline.csv": "record 1: invalid id",
+        "year_zero.csv": "record 1: invalid sale_date",
+        "blank_line.csv": "record 2: 1 fields instead of 50",
+        "blank_end.csv": "record 2: 1 fields instead of 50",
     }
 
 

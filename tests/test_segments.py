@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import queries as q
+from starmart.plans import segments
 from starmart.plans.segments import MONTHLY_CATEGORY_REVENUE_SQL, STORE_NAME_COLLISIONS_SQL
 from starmart.schema import PET_ATTRS, SELLER_ATTRS
 from tests.oracle import assert_same, duck
@@ -89,3 +90,8 @@ def test_store_name_collisions(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
     got = assert_same(q.store_name_collisions(spark, folder), duck(folder), STORE_NAME_COLLISIONS_SQL, ordered=True)
     assert all(r[1] > 1 for r in got)
+
+
+def test_unnamed_stores_do_not_collide(spark):
+    stores = spark.createDataFrame([(None, "Riga", 1.0), (None, "Oslo", 2.0)], "store_name string, store_city string, total_revenue double")
+    assert segments.store_name_collisions(stores).count() == 0

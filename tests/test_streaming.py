@@ -51,6 +51,30 @@ def test_staging_file_stream_restart(spark, scratch):
     assert rejected == sorted(r.file_name for r in verdicts.collect() if not r.accepted)
 
 
+def test_drop_files_load_in_arrival_order_whatever_their_age(spark, scratch):
+    landing, staging, report, ckpt = (f"{scratch}/{x}" for x in ("landing", "staging", "report", "ckpt"))
+    os.makedirs(landing)
+    day = 86_400
+    # The last file arrives after a restart but is dated ten days before the newest one read.
+    runs = [{"c.csv": 20 * day, "a =b.csv": 21 * day, "b.csv": 22 * day}, {"late.csv": 12 * day}]
+    for files in runs:
+        for name, age in files.items():
+            with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
+                fh.write(FILES["good.csv"][0])
+            os.utime(f"{landing}/{name}", (1_700_000_000 + age, 1_700_000_000 + age))
+        staging_files.start_staging_file_stream(
+            staging_files.drop_file_stream(spark, landing, max_files_per_trigger=1), staging, report, ckpt).awaitTermination()
+    order = [r.file_name for r in spark.read.parquet(report).orderBy("batch_id").collect()]
+    assert [name.replace("%20", " ").replace("%3D", "=") for name in order] == ["c.csv", "a =b.csv", "b.csv", "late.csv"]
+
+
+def test_registered_streams_read_tables_of_part_files(spark, sf0001, scratch):
+    for name in ("mock_data", "mock_csv"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (q.sales_time_stream, q.staging_file_stream):
+        assert sorted(map(repr, query(spark, scratch).collect())) == sorted(map(repr, query(spark, sf0001).collect()))
+
+
 def test_streams_chain(spark, sf0001, scratch):
     """The monthly summary can follow the staging table that the file stream appends to."""
     landing, staging, report = f"{scratch}/landing", f"{scratch}/staging", f"{scratch}/report"
