@@ -225,7 +225,9 @@ def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
     kept, removed, runs = [], [], []
     for own, cuts in zip(text, spans, strict=True):
         if not own.is_valid:
-            kept.append(None), removed.append(0), runs.append(0)
+            kept.append(None)
+            removed.append(0)
+            runs.append(0)
             continue
         data = np.frombuffer(own.as_buffer(), dtype=np.uint8)
         steps = np.zeros(len(data) + 1, dtype=np.int64)
