@@ -36,7 +36,9 @@ def fact_totals(fact: DataFrame, key: str) -> DataFrame:
 
 
 def _joined(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    return fact_totals(fact, key).join(dim.filter(F.col(key).isNotNull()), key, "inner")
+    """Totals per key with the key's attributes; ``fact`` may also be the stored result of ``fact_totals``."""
+    totals = fact if "_price_sum" in fact.columns else fact_totals(fact, key)
+    return totals.join(dim.filter(F.col(key).isNotNull()), key, "inner")
 
 
 def _weighted(attr: str) -> list:

@@ -68,16 +68,13 @@ def staging_column_profile(staging: DataFrame) -> DataFrame:
 
 
 def _entity_conflicts(staging: DataFrame, entity: str, id_col: str, attrs: list[str]) -> DataFrame:
-    # An id holds more than one distinct tuple exactly when its smallest and
-    # largest tuples differ; both aggregate partially, so each id costs one
-    # row per map task in the shuffle however many rows it has.
-    t = F.struct(*attrs)
-    per_id = staging.filter(F.col(id_col).isNotNull()).groupBy(id_col).agg(
-        F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    # Distinct tuples are found by hashing, and only those are counted per id.
+    per_id = (staging.filter(F.col(id_col).isNotNull()).select(id_col, *attrs).distinct()
+              .groupBy(id_col).agg(F.count(F.lit(1)).alias("_tuples")))
     return per_id.agg(
         F.lit(entity).alias("entity"),
         F.count(F.lit(1)).cast("long").alias("ids"),
-        F.count(F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.lit(1))).cast("long").alias("conflicting_ids"),
+        F.count(F.when(F.col("_tuples") > 1, F.lit(1))).cast("long").alias("conflicting_ids"),
     )
 
 

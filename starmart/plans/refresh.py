@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import marts, star
 from starmart.schema import MART_SORT_KEYS
+from starmart.session import fresh_folder
 from starmart.sources.csv_drops import (
     file_report,
     parse_drop_files,
@@ -99,14 +100,18 @@ def star_refresh(spark: SparkSession, staging_path: str, folder: str) -> DataFra
 
 
 def build_marts(star_folder: str, spark: SparkSession) -> dict[str, DataFrame]:
+    """The six marts; the fact's totals per product are stored once and serve two of them."""
     t = StarTables(spark, star_folder)
+    totals_path = fresh_folder(spark, "product-totals")
+    write_overwrite(marts.fact_totals(t.fact_sales, "product_id"), totals_path)
+    product_totals = spark.read.parquet(totals_path)
     return {
-        "sales_products": marts.sales_products(t.fact_sales, t.dim_products),
+        "sales_products": marts.sales_products(product_totals, t.dim_products),
         "sales_customers": marts.sales_customers(t.fact_sales, t.dim_customers),
         "sales_time": marts.sales_time(t.fact_sales, t.dim_date),
         "sales_stores": marts.sales_stores(t.fact_sales, t.dim_stores),
         "sales_suppliers": marts.sales_suppliers(t.fact_sales, t.dim_suppliers),
-        "product_quality": marts.product_quality(t.fact_sales, t.dim_products),
+        "product_quality": marts.product_quality(product_totals, t.dim_products),
     }
 
 

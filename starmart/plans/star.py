@@ -8,7 +8,7 @@ row, numbered densely in sort order.  The fact keeps every staging row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, date_parts
@@ -75,18 +75,20 @@ def build_fact_sales(
     staging: DataFrame,
     dim_stores: DataFrame | None = None,
     dim_suppliers: DataFrame | None = None,
+    sale_id: Column | None = None,
 ) -> DataFrame:
     """One fact row per staging row, with a unique sale id and the six dimension keys.
 
     Pass the store and supplier dimensions built from the same staging
-    snapshot to reuse them; otherwise they are built here.
+    snapshot to reuse them; otherwise they are built here.  ``sale_id`` gives
+    the ids where the rows bring their own numbering.
     """
     stores = dim_stores if dim_stores is not None else build_dim_stores(staging)
     suppliers = dim_suppliers if dim_suppliers is not None else build_dim_suppliers(staging)
-    rows = with_sale_ids(
-        staging.select("sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id",
-                       "sale_quantity", "sale_total_price", *STORE_ATTRS, *SUPPLIER_ATTRS)
-    )
+    used = ["sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id",
+            "sale_quantity", "sale_total_price", *STORE_ATTRS, *SUPPLIER_ATTRS]
+    rows = (with_sale_ids(staging.select(*used)) if sale_id is None
+            else staging.select(sale_id.alias("sale_id"), *used))
     rows = _attach_key(rows, stores, "store_id", STORE_ATTRS)
     rows = _attach_key(rows, suppliers, "supplier_id", SUPPLIER_ATTRS)
     return rows.select(

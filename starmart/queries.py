@@ -9,8 +9,11 @@ tables ``fact_sales`` and ``dim_*``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import analytics, marts, quality, refresh, reports, segments, star
+from starmart.plans import analytics, cohorts, incremental, marts, master_records, quality, refresh, reports, segments, star
+from starmart.plans import sales_cube as cube
+from starmart.schema import STORE_ATTRS, SUPPLIER_ATTRS
 from starmart.session import fresh_folder
 from starmart.sources import csv_drops
 from starmart.sources.tables import StarTables, read_staging, read_table, stream_path, table_path
@@ -302,8 +305,36 @@ def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return segments.monthly_category_revenue(t.fact_sales, t.dim_date, t.dim_products)
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by year, product category and store country, with every subtotal."""
+    t = StarTables(spark, folder)
+    return cube.sales_cube(t.fact_sales, t.dim_date, t.dim_products, t.dim_stores)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers buy again, by the month of their first purchase."""
+    t = StarTables(spark, folder)
+    return cohorts.customer_cohort_retention(t.fact_sales, t.dim_date)
+
+
 # Data-quality checks
 
+def store_supplier_master_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """For each store and supplier, the complete record that it is a copy of."""
+    entities = [("store", build_dim_stores(spark, folder), "store_id", STORE_ATTRS),
+                ("supplier", build_dim_suppliers(spark, folder), "supplier_id", SUPPLIER_ATTRS)]
+    stores, suppliers = (
+        master_records.master_ids(dim, key, attrs).select(F.lit(entity).alias("entity"), "member_id", "master_id")
+        for entity, dim, key, attrs in entities)
+    return stores.union(suppliers)
+
+
+def csv_invalid_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value and record for which a CSV drop file is rejected."""
+    files = read_table(spark, folder, "mock_csv")
+    return csv_drops.invalid_values(csv_drops.parse_drop_files(files, csv_drops.spread_for(files)))
+
+
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs and distinct values of every staging column."""
     return quality.staging_column_profile(staging(spark, folder))
@@ -376,6 +407,12 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.warehouse_full_refresh(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "warehouse"))
 
 
+def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Add all CSV drops to a new star; returns what each accepted file added."""
+    log = incremental.load_new_files(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "incremental"))
+    return log.select("file_name", "fact_rows", *[entity[0] for entity in incremental.ENTITIES])
+
+
 def sales_time_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly summary maintained by a stream over the staging table's files."""
     out = fresh_folder(spark, "sales-time")

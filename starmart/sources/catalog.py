@@ -4,9 +4,8 @@ Three namespaces hold the layers: staging (``mock_data``), the star (seven
 dimensions and the fact) and the report marts.  Each table is a Parquet
 dataset at ``<root>/<namespace>/<table>.parquet`` with its declared schema, so
 ``spark.sql("SELECT ... FROM marts.sales_products")`` works once registered.
-Staging and star tables are dropped and created again on a reset (their
-refresh replaces them); marts are only created when absent, because marts
-accumulate appended rows.
+Staging and star tables are dropped and created again without rows on a reset;
+marts are only created when absent, because marts accumulate appended rows.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from starmart.schema import FACT_COLUMNS, MART_COLUMNS, STAGING_COLUMNS, struct
+from starmart.sources.sinks import write_overwrite
 
 _STRING = "string"
 
@@ -52,21 +52,22 @@ def table_location(root: str, namespace: str, table: str) -> str:
     return f"{root.rstrip('/')}/{namespace}/{table}.parquet"
 
 
-def register_warehouse(spark: SparkSession, root: str, reset: bool = False) -> list[str]:
+def register_warehouse(spark: SparkSession, root: str, reset: bool = False, prefix: str = "") -> list[str]:
     """Create the namespaces and typed tables under ``root``; returns the qualified names.
 
-    With ``reset``, staging and star tables are dropped (their files stay) and
-    created again; marts keep existing definitions.
+    With ``reset``, staging and star tables are dropped and created again empty, so that no earlier row
+    reappears; marts keep their definitions and rows.  ``prefix`` goes before the namespaces' names, to
+    register several warehouses in one catalog.
     """
     names = []
     for namespace, tables in LAYERS.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{namespace}")
         for table, columns in tables.items():
-            qualified = f"{namespace}.{table}"
+            qualified, location = f"{prefix}{namespace}.{table}", table_location(root, namespace, table)
             if reset and namespace in REPLACED_ON_RESET:
                 spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+                write_overwrite(spark.createDataFrame([], struct(columns)), location)
             if not spark.catalog.tableExists(qualified):
-                spark.catalog.createTable(qualified, path=table_location(root, namespace, table),
-                                          source="parquet", schema=struct(columns))
+                spark.catalog.createTable(qualified, path=location, source="parquet", schema=struct(columns))
             names.append(qualified)
     return names

@@ -148,6 +148,30 @@ def rejection_report(parsed: DataFrame, columns: Columns = STAGING_COLUMNS) -> D
     return located.select("file_name", "records", reason.alias("problem"))
 
 
+def invalid_values(parsed: DataFrame, columns: Columns = STAGING_COLUMNS) -> DataFrame:
+    """Every fault for which a file is rejected: ``file_name``, ``record_number``, ``column_name``, ``value``.
+
+    A value that its column does not take is named with its text.  A record with a wrong number of fields
+    or a misplaced quote is one fault without column and value, as is text outside the records, which
+    counts as the record after the last.  Faults are found inside each file's row and only they leave it.
+    """
+    def fault(number, name=None, value=None):
+        return F.struct(number.cast("long").alias("record_number"), F.lit(name).cast("string").alias("column_name"),
+                        (F.lit(None) if value is None else value).cast("string").alias("value"))
+
+    def faults(p, i):
+        values = [F.when(~field_valid(_field(p["f"], at), kind), fault(i + 1, name, field_text(_field(p["f"], at))))
+                  for at, (name, kind) in enumerate(columns) if kind != "string"]
+        whole = (F.size(p["f"]) == len(columns)) & well_formed(p["rec"], p["f"])
+        return F.when(whole, F.array_compact(F.array(*values))).otherwise(F.array(fault(i + 1)))
+
+    outside = F.when(F.col("_clean"), F.array()).otherwise(F.array(fault(F.col("records") + 1)))
+    found = F.when(~F.col("accepted"), F.concat(F.flatten(F.transform("_records", faults)), outside))
+    # The outer form keeps Spark from deriving a filter that would look for all faults twice.
+    each = parsed.select("file_name", F.explode_outer(found).alias("_fault")).filter(F.col("_fault").isNotNull())
+    return each.select("file_name", "_fault.*")
+
+
 def staging_rows(parsed: DataFrame, with_source: bool = False, columns: Columns = STAGING_COLUMNS) -> DataFrame:
     """Typed rows of the accepted files (the 50 staging columns by default); repeats stay repeated."""
     # A rejected file's records become NULL and yield no row.  The outer form

@@ -4,6 +4,8 @@ import pytest
 
 from starmart import queries as q
 from starmart.plans import analytics, marts, quality, reports, star
+from starmart.plans.cohorts import CUSTOMER_COHORT_RETENTION_SQL
+from starmart.plans.sales_cube import SALES_CUBE_SQL
 from starmart.streaming.sales_time import MONTHLY_SALES_SUMMARY_SQL, monthly_sales_summary
 from tests.oracle import assert_same, duck
 
@@ -35,6 +37,8 @@ CASES = {
     "staging_key_check": quality.STAGING_KEY_CHECK_SQL,
     "star_key_check": quality.STAR_KEY_CHECK_SQL,
     "revenue_reconciliation": quality.REVENUE_RECONCILIATION_SQL,
+    "sales_cube": SALES_CUBE_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
 }
 
 
