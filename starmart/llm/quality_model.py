@@ -3,8 +3,13 @@
 Simple labellers look at one measure each and vote good, bad or nothing.  How documents are distributed
 over the few thousand possible patterns of votes is counted over the whole corpus, and
 expectation-maximisation on those counts estimates how accurate each labeller is and how probably a
-document with a given pattern is good.  Those probabilities are the training labels of a linear model
-over hashed words, word endings and repetitions, fitted to a bounded sample and applied to every document.
+document with a given pattern is good.  Documents are bad for unlike reasons, and most bad ones have a
+single bad vote, so there is one kind of bad documents for each labeller beside the good ones.  The
+probabilities are the training labels of a linear model over hashed words, word endings and repetitions,
+fitted to a bounded sample and applied to every document.  A document is kept if the votes and the model
+both find it good: a few insults in a long text hardly move the model.
+
+One labeller looks for insults: a short list, and words learnt from documents that people flagged.
 
 Defined results: a NULL or empty text has no words, is voted bad and scores low; repeated rows are scored
 alike and all returned; an empty table gives an empty result.
@@ -19,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType
 
 from starmart.llm.byte_spans import LOWER, SpanHasher, mix, text_slices, word_bounds
 from starmart.llm.quality_rules import with_measures
@@ -29,6 +34,23 @@ from starmart.llm.work_tables import document_key, stored
 SAMPLE = 3000
 #: Hashed features, a power of two.
 DIMENSIONS = 1 << 16
+#: Flagged and unflagged documents that insults are learnt from.
+LABELLED = 20_000
+#: Flagged documents that a word must be in to count as an insult, and their least share among all with it.
+FLAGGED_DOCUMENTS, FLAGGED_SHARE = 10, 0.9
+
+#: Common insults, in lower case and without spaces.
+INSULTS = (
+    "bastard clown creep cretin degenerate disgusting dumb dumbass fool freak garbage idiot idiotic idiots imbecile "
+    "jerk loser losers lowlife moron moronic morons parasite pathetic pig retard scum scumbag stupid trash vermin "
+    "worthless abruti connard connasse crétin débile imbécile ordure salaud salope arschloch abschaum depp dummkopf "
+    "dreckskerl idioten trottel vollidiot wichser basura cabrón escoria estúpido estúpida gilipollas idiota imbécil pendejo"
+).split()
+#: A word that repeats the one before it.
+_AGAIN = r"(?<!\S)(\S++)(?=\s+\1(?!\S))"
+
+
+_AFTER = np.frombuffer(b".,;:!?", dtype=np.uint8)
 
 
 def _vote(bad: Column, good: Column) -> Column:
@@ -36,37 +58,87 @@ def _vote(bad: Column, good: Column) -> Column:
 
 
 def votes() -> dict[str, Column]:
-    """Each labeller's vote on a document with measures: 0 bad, 1 nothing, 2 good."""
+    """Each labeller's vote on a document with measures: 0 bad, 1 nothing, 2 good.
+
+    Being short is no fault, and in a short text one repeated line or one quoted value is a large share, so
+    repetition and marks speak against longer texts only.
+    """
+    long = F.col("n_words") >= 40
     words = F.greatest("n_words", F.lit(1))
     size = F.greatest(F.length("text"), F.lit(1))
     capitals = F.length(F.regexp_replace("text", r"[^\p{Lu}]", ""))
     marks = F.length(F.regexp_replace("text", r"[\p{L}\p{N}\s]", ""))
+    again = F.regexp_count("text", F.lit(_AGAIN))
     return {
-        "length": _vote(F.col("n_words") < 5, F.col("n_words") >= 40),
-        "repetition": _vote(F.col("n_repeat_words") * 2 > words, F.col("n_repeat_words") * 5 < words),
+        "length": _vote(F.col("n_words") == 0, long),
+        "repetition": _vote(long & (F.col("n_repeat_words") * 2 > words), F.col("n_repeat_words") * 5 < words),
         "symbols": _vote(F.col("n_symbols") * 10 > words, F.col("n_symbols") * 50 <= words),
         "capitals": _vote(capitals * 10 > size * 3, capitals * 10 < size),
-        "marks": _vote(marks * 10 > size, marks * 20 < size),
+        "marks": _vote(long & (marks * 10 > size), marks * 20 < size),
         "lines": _vote(F.col("n_dup_lines") * 20 > words, F.col("n_dup_lines") == 0),
+        "insults": _vote(F.col("n_insults") >= 2, F.col("n_insults") == 0),
+        "runs": _vote(again * 5 > words, again * 20 < words),
     }
 
 
 def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """For each pattern of votes, the probability that a document with it is good.
 
-    Votes are taken as independent given the true quality.  Labellers start out trusted, which settles
-    which of the two classes is the good one.
+    Votes are taken as independent given the kind of document: good, or bad as one of the labellers sees it.
+    Labellers start out trusted, which settles what each kind stands for.  What no labeller calls bad is good.
     """
-    good = np.clip((patterns == 2).mean(axis=1) - (patterns == 0).mean(axis=1), -1, 1) * 0.45 + 0.5
+    bad = (patterns == 0).T
+    accused = bad.any(axis=0)
+    good = np.where(accused, 0.1, 1.0)
+    kinds = np.vstack([good, (1 - good) * bad / np.maximum(bad.sum(axis=0), 1)])
     shown = np.eye(3)[patterns]
     for _ in range(rounds):
-        share = np.stack([1 - good, good]) * counts
-        rates = np.einsum("cp,plv->clv", share, shown) + 0.5
+        share = kinds * counts
+        rates = np.einsum("cp,plv->clv", share, shown) + 0.1
         rates /= rates.sum(axis=2, keepdims=True)
-        prior = (share.sum(axis=1) + 1) / (counts.sum() + 2)
+        prior = (share.sum(axis=1) + 0.1) / (share.sum() + 0.1 * len(share))
         logs = np.einsum("plv,clv->cp", shown, np.log(rates)) + np.log(prior)[:, None]
-        good = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
-    return good
+        logs[1:, ~accused] = -np.inf
+        kinds = np.exp(logs - logs.max(axis=0))
+        kinds /= kinds.sum(axis=0)
+    return kinds[0]
+
+
+def _bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every word, with A-Z in lower case and without marks after it."""
+    start, end, text = word_bounds(data, offsets)
+    for _ in range(2):
+        end = end - ((end - start > 1) & np.isin(data[end - 1], _AFTER))
+    return text, SpanHasher(LOWER[data], seed=5).spans(start, end)
+
+
+def insult_hashes(texts: DataFrame | None = None) -> np.ndarray:
+    """Hashes of the listed insults and of words found almost only in flagged ``texts`` (text, flagged).
+
+    The many flagged documents that a word needs bound the number of words by the size of the sample.
+    """
+    line = np.frombuffer(" ".join(INSULTS).encode(), dtype=np.uint8)
+    _, listed = _bare_words(line, np.array([0, len(line)]))
+    if texts is None:
+        return listed
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch["text"]):
+                text, word = _bare_words(data, offsets)
+                order = np.lexsort((word, text))
+                text, word = text[order], word[order]
+                new = np.ones(len(word), dtype=bool)
+                new[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
+                flagged = batch["flagged"].take(pa.array(first + text[new]))
+                yield pa.RecordBatch.from_arrays([pa.array(word[new].view(np.int64)), flagged], ["word", "flagged"])
+
+    learnt = (
+        texts.select("text", "flagged").mapInArrow(rows, "word bigint, flagged boolean")
+        .groupBy("word").agg(F.count_if("flagged").alias("flagged"), F.count(F.lit(1)).alias("all"))
+        .where((F.col("flagged") >= FLAGGED_DOCUMENTS) & (F.col("flagged") >= FLAGGED_SHARE * F.col("all")))
+    )
+    return np.union1d(listed, learnt.select("word").toArrow()["word"].to_numpy().view(np.uint64))
 
 
 def hashed_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,12 +191,32 @@ def _sample_features(sample: DataFrame) -> DataFrame:
     return sample.select("document", "text").mapInArrow(rows, "document bigint, feature bigint, value double")
 
 
-def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """One row per document: ``doc_id``, ``weak_label`` (probability from votes), ``score`` and ``kept``."""
+def _labelled_texts(docs: DataFrame, flags: DataFrame) -> DataFrame:
+    """Distinct texts of a bounded random part of the documents in ``flags`` (doc_id, flagged)."""
+    chosen = flags.where("flagged IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", "flagged").dropDuplicates(["text"])
+
+
+def quality_scores(docs: DataFrame, flags: DataFrame | None = None, sample: int = SAMPLE) -> DataFrame:
+    """One row per document: ``doc_id``, ``weak_label`` (probability from votes), ``score`` and ``kept``.
+
+    ``flags`` tells of some documents whether people flagged them as abusive (doc_id, flagged).
+    """
     slim = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     names = list(votes())
+    insults = insult_hashes(None if flags is None else _labelled_texts(slim, flags))
+
+    @arrow_udf(LongType())
+    def insults_in(column: pa.Array) -> pa.Array:
+        parts = [np.zeros(0, dtype=np.int64)]
+        for _, data, offsets in text_slices(column):
+            text, word = _bare_words(data, offsets)
+            parts.append(np.bincount(text[np.isin(word, insults)], minlength=len(offsets) - 1))
+        return pa.array(np.concatenate(parts))
+
     voted = stored(
-        with_measures(slim).select("doc_id", document_key().alias("document"), F.array(*votes().values()).alias("votes")),
+        with_measures(slim).withColumn("n_insults", insults_in("text"))
+        .select("doc_id", document_key().alias("document"), F.array(*votes().values()).alias("votes")),
         "quality-votes",
     )
     counted = voted.groupBy("votes").count().toArrow().sort_by("count")
@@ -137,8 +229,10 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     )
     labelled = voted.join(F.broadcast(labels), "votes")
 
-    # Keys are hashes, so the smallest ones are a random sample.
-    chosen = stored(labelled.select("document", "weak_label").distinct().orderBy("document").limit(sample), "quality-sample")
+    # Keys are hashes, so the smallest ones are a random sample.  Texts with insults are left out: in form
+    # they are like good ones, which a model of shares of features would be taught to reject.
+    formal = labelled.where(F.get("votes", F.lit(names.index("insults"))) != 0)
+    chosen = stored(formal.select("document", "weak_label").distinct().orderBy("document").limit(sample), "quality-sample")
     texts = slim.withColumn("document", document_key()).join(F.broadcast(chosen.select("document")), "document", "left_semi")
     features = _sample_features(texts.dropDuplicates(["document"])).toArrow()
     truth = chosen.toArrow()
@@ -158,5 +252,8 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
             parts.append(np.where(np.bincount(own, minlength=len(offsets) - 1) > 0, 1 / (1 + np.exp(-total)), 0.0))
         return pa.array(np.concatenate(parts))
 
-    scored = with_measures(slim).withColumn("votes", F.array(*votes().values())).withColumn("score", score("text"))
-    return scored.join(F.broadcast(labels), "votes").select("doc_id", "weak_label", "score", (F.col("score") >= 0.5).alias("kept"))
+    scored = slim.select("doc_id", document_key().alias("document"), score("text").alias("score"))
+    # Equal documents have equal votes.
+    weak = labelled.groupBy("document").agg(F.first("weak_label").alias("weak_label"))
+    good = (F.col("score") >= 0.5) & (F.col("weak_label") >= 0.5)
+    return scored.join(weak, "document").select("doc_id", "weak_label", "score", good.alias("kept"))

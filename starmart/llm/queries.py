@@ -72,7 +72,8 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality as voted by simple labellers and as scored by the model that learnt from them."""
-    return quality_model.quality_scores(read_table(spark, folder, "documents"))
+    flags = read_table(spark, folder, "labels").select("doc_id", (F.col("toxic") == 1).alias("flagged"))
+    return quality_model.quality_scores(read_table(spark, folder, "documents"), flags)
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
