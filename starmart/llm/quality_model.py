@@ -39,6 +39,9 @@ LABELLED = 20_000
 #: Flagged documents that a word must be in to count as an insult, and their least share among all with it.
 FLAGGED_DOCUMENTS, FLAGGED_SHARE = 10, 0.9
 
+#: At most this share of a labeller's bad votes is taken to fall on good documents.
+MISTAKEN = 0.1
+
 #: Common insults, in lower case and without spaces.
 INSULTS = (
     "bastard clown creep cretin degenerate disgusting dumb dumbass fool freak garbage idiot idiotic idiots imbecile "
@@ -92,10 +95,13 @@ def pattern_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int
     good = np.where(accused, 0.1, 1.0)
     kinds = np.vstack([good, (1 - good) * bad / np.maximum(bad.sum(axis=0), 1)])
     shown = np.eye(3)[patterns]
+    most_mistakes = (MISTAKEN * (bad @ counts) + 0.1) / counts.sum()
     for _ in range(rounds):
         share = kinds * counts
         rates = np.einsum("cp,plv->clv", share, shown) + 0.1
         rates /= rates.sum(axis=2, keepdims=True)
+        # A vote that no other labeller shares could else drift to either side.
+        rates[0, :, 0] = np.minimum(rates[0, :, 0], most_mistakes)
         prior = (share.sum(axis=1) + 0.1) / (share.sum() + 0.1 * len(share))
         logs = np.einsum("plv,clv->cp", shown, np.log(rates)) + np.log(prior)[:, None]
         logs[1:, ~accused] = -np.inf
