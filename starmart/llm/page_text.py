@@ -7,8 +7,9 @@ the best labelling of the whole page is found by the Viterbi algorithm.  The mod
 labelled pages of ``labelled_pages`` when first used, in about a second, and is a few hundred numbers.
 
 Defined results: a NULL or empty page, or one without main text, gives empty text; scripts, styles,
-comments and the page's head are never text; unclosed and stray tags are tolerated; repeated rows are all
-returned; an empty table gives an empty result.
+comments and the elements of a page's head are never text; unclosed and stray tags are tolerated, but an
+unclosed script, style, title, text area or frame runs to the end of the page, as it does in browsers;
+repeated rows are all returned; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ _PIECE = re.compile(
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_WORD = re.compile("[a-z]+")
 
-#: Elements whose content is never text of the page.
-UNREAD = frozenset("head iframe noscript object script select style svg template textarea title".split())
+#: Elements whose content is never text of the page: those that hold characters up to their closing tag, and those
+#: that hold elements.
+RAW = frozenset("iframe script style textarea title".split())
+UNREAD = frozenset("noscript object select svg template".split())
 VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end a block.
 INLINE = frozenset(
@@ -60,6 +63,24 @@ def _surroundings(tag: str, attributes: str) -> frozenset[str]:
     return frozenset(names)
 
 
+def _element_ends(page: str, tag: str) -> dict[int, int]:
+    """Where each closed element of a kind ends, by the end of its opening tag."""
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    for found in re.finditer(rf"<(/?){tag}(?![^\s/>])", page, re.IGNORECASE):
+        whole = _PIECE.match(page, found.start())
+        if not found[1]:
+            if not _closes_itself(tag, whole["attributes"]):
+                opened.append(whole.end())
+        elif opened:
+            ends[opened.pop()] = whole.end()
+    return ends
+
+
+def _closes_itself(tag: str, attributes: str) -> bool:
+    return tag == "svg" and attributes.endswith("/")
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order."""
     blocks: list[Block] = []
@@ -67,6 +88,7 @@ def leaf_blocks(page: str) -> list[Block]:
     text: list[str] = []
     link_chars = 0
     in_link = False
+    unread_ends: dict[str, dict[int, int]] = {}
 
     def end_block() -> None:
         nonlocal link_chars
@@ -98,9 +120,13 @@ def leaf_blocks(page: str) -> list[Block]:
             if depth:
                 del open_tags[depth:]
         elif tag in UNREAD:
+            if tag not in unread_ends:
+                unread_ends[tag] = _element_ends(page, tag)
+            place = unread_ends[tag].get(place, place)
+        elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>|\Z", re.IGNORECASE).search(page, place)
             place = end.end()
-        elif tag not in VOID:
+        elif tag not in VOID and tag != "head":  # A head may end without a tag, so nothing counts as inside it.
             if open_tags[-1][0] in ("p", "li", "dt", "dd", "td", "th", "tr", "option") and (open_tags[-1][0] == "p" or open_tags[-1][0] == tag):
                 open_tags.pop()
             open_tags.append((tag, open_tags[-1][1] | _surroundings(tag, found["attributes"])))
