@@ -3,9 +3,10 @@
 Candidates come from patterns: assignments to a secret-sounding name, cloud access keys and long
 hexadecimal runs, which are always reported, and two broader kinds, issued token formats and opaque
 mixed runs.  The hash of each candidate's value is counted over the whole corpus by distinct
-repositories and distinct owners.  A value that many owners have was copied from documentation; one that
-belongs to few owners and looks random is taken to be live.  Candidates of the broader kinds are reported
-only when live.
+repositories and distinct owners.  A value that many owners have, or that fills very many repositories of
+each of its owners, was copied from documentation or a template; one that belongs to few owners, is in a
+moderate number of their repositories and looks random is taken to be live.  Candidates of the broader
+kinds are reported only when live.
 
 Everything is built-in functions.  Counts aggregate on the map side first, so a value that occurs in a
 large part of all documents costs one row per task.
@@ -54,6 +55,8 @@ KINDS = (
 
 #: A value held by more owners than this is an example that was copied.
 MOST_OWNERS = 2
+#: So is one that is in more repositories than this for each owner.  A credential shared by a team's projects stays below.
+MOST_REPOSITORIES = 100
 REDACTED = "[SECRET]"
 
 SPAN = "struct<start:int, rank:int, end:int, value:bigint, random:boolean>"
@@ -117,7 +120,7 @@ def value_owners(candidates: DataFrame) -> DataFrame:
 def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """One row per document: ``doc_id``, ``document`` (its key), ``spans`` and ``live``.
 
-    ``spans`` holds what is reported; ``live`` the part of all candidates that owner counts call live.
+    ``spans`` holds what is reported; ``live`` the part of all candidates that owner and repository counts call live.
     """
     found = stored(
         docs.select(
@@ -129,7 +132,8 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") ->
     candidates = found.select("document", "owner", "repository", F.explode("spans").alias("span")).withColumn(
         "value", F.col("span.value")
     )
-    owned = value_owners(candidates).where(F.col("owners") <= MOST_OWNERS).select("value")
+    few = (F.col("owners") <= MOST_OWNERS) & (F.col("repositories") <= MOST_REPOSITORIES * F.col("owners"))
+    owned = value_owners(candidates).where(few).select("value")
     live = (
         candidates.where("span.random").join(owned, "value")
         .groupBy("document").agg(F.collect_set("span").alias("live"))
