@@ -1,14 +1,13 @@
 """Train an n-gram language model on a corpus and score every text with it.
 
-Tokens are words with A-Z in lower case, and one end after each text.  Words and n-grams are counted over
-the whole corpus in Spark.  Those that make up at least one token in ``ENTRIES`` enter a trie, which
-therefore has at most that many entries per level however large the corpus is.  A level is one
-Elias-Fano sequence of context * words + word, so the entries of a context follow each other, with
-interpolated, discounted probabilities and back-off weights quantised to one byte.  The trie is one file
-that Spark sends to every machine and tasks map into memory.  Lookups are sorted and resolved by a
-successor search that decodes the sequence piece by piece.
+Tokens are words with A-Z in lower case, and one end after each text.  Probabilities are interpolated over
+all n-grams of the training texts with absolute discounting; none is left out, however rare it is.
 
-Rarer words are not guessed: their exact counts are joined to the texts that have them.
+No machine holds the model.  Texts are packed into chunks, and every chunk sends its distinct n-grams, as
+hashes, to the shards that they belong to.  A shard adds up the counts of its n-grams, keeps those seen in
+training as one Elias-Fano sequence and answers each chunk with the totals.  A second exchange adds up how
+many different words follow each context.  An n-gram's shard depends on all of its words, so a frequent
+context is spread over the shards and costs each chunk one entry per different n-gram.
 
 Defined results: a NULL or empty text is one end token; repeated rows count and are scored as often as
 they occur; with no training texts every score is 0; an empty table gives an empty result.
@@ -16,62 +15,59 @@ they occur; with no training texts every score is 0; an empty table gives an emp
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.byte_spans import LOWER, SpanHasher, text_slices, word_bounds
+from starmart.llm.byte_spans import LOWER, SpanHasher, mix, text_slices, word_bounds
 from starmart.llm.work_tables import stored
 
 ORDER = 3
-ENTRIES = 1 << 22
 DISCOUNT = 0.6
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0)
-#: Entries of a level that are decoded at a time.
+#: Entries of a sequence that are decoded at a time.
 PIECE = 1 << 16
-#: Logarithms are kept as multiples of this.
-STEP = 1 / 32
+#: Texts are packed into chunks of about this size.
+CHUNK_BYTES = 1 << 21
+#: Tokens of the corpus for each shard.
+SHARD_TOKENS = 1 << 19
+#: Spark's setting to drop the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The lowest bits of an n-gram's key hold its length less one.
+LENGTH_BITS = 3
 
 
 class EliasFano:
     """An increasing sequence: low bits as they are, high bits as gaps in a bit string."""
 
-    def __init__(self, arrays: dict[str, np.ndarray], name: str):
-        self._low, self._high, self._starts = (arrays[f"{name} {part}"] for part in ("low", "high", "starts"))
-
-    @staticmethod
-    def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    def __init__(self, values: np.ndarray):
         spread = int(values[-1]) // len(values) if len(values) else 0
-        low_type = next(kind for kind in (np.uint8, np.uint16, np.uint32) if spread < 1 << 8 * np.dtype(kind).itemsize or kind is np.uint32)
-        shift = 8 * np.dtype(low_type).itemsize
-        places = (values >> shift) + np.arange(len(values))
+        self._shift = 8 * min(7, max(1, -(-spread.bit_length() // 8)))
+        kind = next(kind for kind in (np.uint8, np.uint16, np.uint32, np.uint64) if self._shift <= 8 * np.dtype(kind).itemsize)
+        self._low = (values & ((1 << self._shift) - 1)).astype(kind)
+        places = (values >> self._shift) + np.arange(len(values))
         bits = np.zeros(int(places[-1]) + 1 if len(values) else 0, dtype=bool)
         bits[places] = True
-        return {
-            f"{name} low": values.astype(low_type), f"{name} high": np.packbits(bits),
-            f"{name} starts": np.append(places[::PIECE], len(bits)),
-        }
+        self._high = np.packbits(bits)
+        self._starts = np.append(places[::PIECE], len(bits))
 
     def _piece(self, number: int) -> np.ndarray:
         start, end = int(self._starts[number]), int(self._starts[number + 1])
         first = start // 8
-        bits = np.unpackbits(self._high[first: end // 8 + 1], count=None)
+        bits = np.unpackbits(self._high[first: end // 8 + 1])
         places = np.flatnonzero(bits[start - 8 * first: end - 8 * first]) + start
         low = self._low[number * PIECE: number * PIECE + len(places)]
         high = places - np.arange(number * PIECE, number * PIECE + len(places))
-        return (high << (8 * low.dtype.itemsize)) | low.astype(np.int64)
+        return (high << self._shift) | low.astype(np.int64)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted value, or -1."""
-        result = np.full(len(wanted), -1, dtype=np.int64)
         distinct, back = np.unique(wanted, return_inverse=True)
         place = np.full(len(distinct), -1, dtype=np.int64)
         begin = 0
@@ -84,212 +80,218 @@ class EliasFano:
             hit = values[successor] == distinct[begin:end]
             place[begin:end][hit] = number * PIECE + successor[hit]
             begin = end
-        result[:] = place[back]
-        return result
-
-
-def _quantised(logarithms: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-logarithms / STEP), 0, 255).astype(np.uint8)
-
+        return place[back]
 
-class NgramTrie:
-    """Word counts and the levels above them, over arrays that may be mapped from a file.
 
-    Entry ``i`` of ``words`` is a word's hash; a level's entries are the n-grams of that length.
-    """
-
-    def __init__(self, arrays: dict[str, np.ndarray], tokens: int, distinct: int):
-        self.arrays, self.tokens, self.distinct = arrays, tokens, distinct
-        self.words = arrays["words"]
-        self.levels = {n: EliasFano(arrays, f"level {n}") for n in range(2, ORDER + 1) if f"level {n} low" in arrays}
-
-    def single(self, count: np.ndarray) -> np.ndarray:
-        """Smoothed logarithm of a word's probability from its count."""
-        return np.log10((count + 1) / (self.tokens + self.distinct + 1))
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's number, or -1 for a rare one."""
-        if not len(self.words):
-            return np.full(len(hashes), -1, dtype=np.int64)
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, place, -1)
-
-    def step(self, level: int, context: np.ndarray, word: np.ndarray, logarithm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Entries of ``context`` followed by ``word``, and the probabilities that they refine."""
-        node = np.full(len(word), -1, dtype=np.int64)
-        known = np.flatnonzero((context >= 0) & (word >= 0))
-        node[known] = self.levels[level].find(context[known] * len(self.words) + word[known])
-        backed = logarithm.copy()
-        some = context >= 0
-        backed[some] -= self.arrays[f"backoff {level - 1}"][context[some]] * STEP
-        found = node >= 0
-        backed[found] = self.arrays[f"probability {level}"][node[found]] * -STEP
-        return node, backed
-
-    def follow(self, word: np.ndarray, ends: np.ndarray, levels: int, logarithm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Contexts of ``levels`` words before each token, and the token's probability given fewer words."""
-        end = self.number(np.array([END]))
-        node = word
-        for level in range(2, levels + 2):
-            before = np.concatenate((end if level == 2 else [-1], node[:-1]))
-            if level > 2:
-                before[1:][ends[:-1]] = -1
-            if level == levels + 1:
-                return before, logarithm
-            node, logarithm = self.step(level, before, word, logarithm)
-        return node, logarithm
-
-
-def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens of a run of texts, which of them are ends, and each one's text."""
+def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of a run of texts, and how many each text has."""
     start, end, text = word_bounds(data, offsets)
     count = len(offsets) - 1
     stream = np.full(len(start) + count, END, dtype=np.uint64)
-    place = np.arange(len(start)) + text
-    stream[place] = SpanHasher(LOWER[data]).spans(start, end) | np.uint64(1)
-    ends = np.ones(len(stream), dtype=bool)
-    ends[place] = False
-    return stream, ends, np.cumsum(ends) - ends
+    stream[np.arange(len(start)) + text] = SpanHasher(LOWER[data]).spans(start, end) | np.uint64(1)
+    return stream, np.bincount(text, minlength=count) + 1
+
+
+def _planes(values: np.ndarray, width: int = 8) -> bytes:
+    """Integers with all lowest bytes first, then the next ones: high bytes are alike or in order and compress well."""
+    return values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Keys derived from all tokens, with how often each occurs; tasks add up their own texts first."""
+def _from_planes(data: bytes, width: int = 8) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(f"<i{width}").ravel()
 
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Runs of texts as the words that they have and each token's number among those."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [keys_of(*token_stream(data, offsets)[:2]) for _, data, offsets in text_slices(batch["text"])]
-            if keys:
-                key, count = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], ["key", "count"])
-
-    return texts.select("text").mapInArrow(rows, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _collected(counts: DataFrame, least: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.where(F.col("count") >= least).toArrow()
-    key, count = table["key"].to_numpy().view(kind), table["count"].to_numpy()
-    order = np.argsort(key)
-    return key[order], count[order]
-
-
-class _TrieFile:
-    """A trie's arrays in one file that Spark sends to every machine."""
-
-    def __init__(self, texts: DataFrame, trie: NgramTrie):
-        self._sizes = (trie.tokens, trie.distinct)
-        self._name = f"ngrams-{uuid.uuid4().hex}"
-        path = os.path.join(tempfile.mkdtemp(prefix="ngrams-"), self._name)
-        self._layout, place = [], 0
-        with open(path, "wb") as file:
-            for name, values in trie.arrays.items():
-                self._layout.append((name, values.dtype.str, place, len(values)))
-                place += file.write(values.tobytes())
-                place += file.write(bytes(-place % 8))
-            file.write(bytes(8))
-        texts.sparkSession.sparkContext.addFile(path)
-
-    def mapped(self) -> NgramTrie:
-        whole = np.memmap(SparkFiles.get(self._name), mode="r")
-        arrays = {
-            name: whole[place: place + length * np.dtype(kind).itemsize].view(kind)
-            for name, kind, place, length in self._layout
-        }
-        return NgramTrie(arrays, *self._sizes)
-
-
-def train(texts: DataFrame, order: int = ORDER, entries: int = ENTRIES) -> tuple[_TrieFile, NgramTrie, DataFrame]:
-    """The trie as a file for tasks and as it is, and the exact counts of the words it leaves out."""
-    counts = stored(_counted(texts, lambda stream, _: stream), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(1, -(-tokens // entries))
-    words, count = _collected(counts, least, np.uint64)
-    arrays = {"words": words, "counts": count}
-    trie = NgramTrie(arrays, tokens, distinct)
-    file = _TrieFile(texts, trie)
-    suffix = np.full(len(words), -1, dtype=np.int64)
-    logarithm = trie.single(count)
-    size = len(words)
-
-    for level in range(2, order + 1):
-        def keys_of(stream: np.ndarray, ends: np.ndarray, level: int = level, file: _TrieFile = file) -> np.ndarray:
-            known = file.mapped()
-            word = known.number(stream)
-            context, _ = known.follow(word, ends, level - 1, np.zeros(len(word)))
-            both = (context >= 0) & (word >= 0)
-            return context[both] * len(known.words) + word[both]
-
-        keys, own = _collected(_counted(texts, keys_of), least, np.int64)
-        if not len(keys):
-            break
-        context, word = keys // size, keys % size
-        share = (own - DISCOUNT) / count[context]
-        left = np.clip(1 - np.bincount(context, weights=share, minlength=len(count)), 1e-6, 1)
-        # The n-gram without its first word, and its probability.
-        if level == 2:
-            shorter, lower = word, trie.single(arrays["counts"])[word]
+            for first, data, offsets in text_slices(batch["text"], CHUNK_BYTES):
+                # Hashing is fastest on slices that fit a processor's cache.
+                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                stream, lengths = map(np.concatenate, zip(*(token_stream(*part[1:]) for part in text_slices(texts)), strict=True))
+                words, numbers = np.unique(stream, return_inverse=True)
+                own = batch.slice(first, len(lengths))
+                held_out = own["held_out"].to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_pylist([{
+                    "chunk": uuid.uuid4().int >> 65, "tokens": len(stream), "trained": int(lengths[~held_out].sum()),
+                    "doc_ids": own["doc_id"].to_pylist(), "held_out": held_out.tolist(), "lengths": lengths.tolist(),
+                    "words": words.tobytes(), "numbers": _planes(numbers, 4),
+                }], schema)
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    columns = (
+        f"chunk bigint, tokens bigint, trained bigint, doc_ids array<{kind}>, held_out array<boolean>, lengths array<bigint>, "
+        "words binary, numbers binary"
+    )
+    doc_id = texts.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
+    schema = pa.schema([
+        ("chunk", pa.int64()), ("tokens", pa.int64()), ("trained", pa.int64()), ("doc_ids", pa.list_(doc_id)),
+        ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("numbers", pa.binary()),
+    ])
+    return texts.mapInArrow(rows, columns)
+
+
+class Grams(NamedTuple):
+    """The distinct n-grams of a chunk."""
+
+    #: In order; ``counts`` is how often each occurs in training texts of the chunk.
+    keys: np.ndarray
+    counts: np.ndarray
+    #: The place among ``keys`` of each one's context, or -1 for words.
+    contexts: np.ndarray
+    #: For each length, the place among ``keys`` of the n-gram that ends at each token, or -1 before a text's start.
+    places: list[np.ndarray]
+
+
+def _grams(row: dict, order: int) -> Grams:
+    stream = np.frombuffer(row["words"], np.uint64)[_from_planes(row["numbers"], 4)]
+    lengths = np.array(row["lengths"])
+    trained = np.repeat(~np.array(row["held_out"], dtype=bool), lengths)
+    starts = np.cumsum(lengths) - lengths
+    there, hashes = [np.arange(len(stream))], [mix(stream)]
+    whole = hashes[0]
+    for length in range(2, order + 1):
+        before = np.concatenate((mix(np.array([END])) if length == 2 else whole[:1], whole[:-1]))
+        whole = mix(before * np.uint64(0x9E3779B97F4A7C15) + stream + np.uint64(length))
+        if length > 2:
+            valid = np.ones(len(stream), dtype=bool)
+            for skipped in range(length - 2):
+                valid[np.minimum(starts + skipped, starts + lengths - 1)] = False
+            there.append(np.flatnonzero(valid))
         else:
-            shorter, lower = trie.step(level - 1, suffix[context], word, trie.single(arrays["counts"])[word])
-        logarithm = np.log10(share + left[context] * 10**lower)
-        arrays |= EliasFano.encode(keys, f"level {level}")
-        arrays |= {f"backoff {level - 1}": _quantised(np.log10(left)), f"probability {level}": _quantised(logarithm)}
-        trie = NgramTrie(arrays, tokens, distinct)
-        file = _TrieFile(texts, trie)
-        suffix, count = shorter, own
-    return file, trie, counts.where(F.col("count") < least)
-
-
-def text_scores(docs: DataFrame, held_out: Column, order: int = ORDER, entries: int = ENTRIES) -> DataFrame:
+            there.append(there[0])
+        hashes.append(whole[there[-1]])
+    keys = np.concatenate([(h >> np.uint64(LENGTH_BITS + 1) << np.uint64(LENGTH_BITS)) | np.uint64(n) for n, h in enumerate(hashes)])
+    keys, back = np.unique(keys.view(np.int64), return_inverse=True)
+    places, contexts, begin = [], np.full(len(keys), -1), 0
+    counts = np.zeros(len(keys), dtype=np.int64)
+    for n, at in enumerate(there):
+        place = np.full(len(stream), -1)
+        place[at] = back[begin: begin + len(at)]
+        counts += np.bincount(place[at][trained[at]], minlength=len(keys))
+        if n:
+            # The first word of a text follows an end, as the last token of every text is one.
+            before = np.concatenate((places[-1][-1:], places[-1][:-1]))
+            contexts[place[at]] = before[at]
+        places.append(place)
+        begin += len(at)
+    return Grams(keys, counts, contexts, places)
+
+
+def _messages(chunk: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
+    """Keys and values by shard; a shard is a range of keys."""
+    edges = np.array([(i << 63) // shards for i in range(1, shards)], dtype=np.int64)
+    bounds = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    spans = [(i, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if a < b]
+    return pa.table({
+        "chunk": pa.array([chunk] * len(spans), pa.int64()), "shard": pa.array([i for i, _, _ in spans], pa.int32()),
+        "keys": pa.array([_planes(keys[a:b]) for _, a, b in spans], pa.binary()),
+        "counts": pa.array([_planes(values[a:b], 4) for _, a, b in spans], pa.binary()),
+    })
+
+
+MESSAGE = "chunk bigint, shard int, keys binary, counts binary"
+ANSWER = "chunk bigint, shard int, totals binary, words bigint"
+
+
+def _answered(messages: DataFrame) -> DataFrame:
+    """For each message twice the totals of its keys, plus 1 in the one message that stands for a key; and the shard's words."""
+    def answer(table: pa.Table) -> pa.Table:
+        parts = [_from_planes(keys) for keys in table["keys"].to_pylist()]
+        keys = np.concatenate(parts)
+        counts = np.concatenate([_from_planes(part, 4) for part in table["counts"].to_pylist()])
+        seen = np.flatnonzero(counts)
+        known, first, back = np.unique(keys[seen], return_index=True, return_inverse=True)
+        totals = np.append(np.bincount(back, counts[seen], len(known)).astype(np.int64), 0)
+        result = totals[EliasFano(known - (known[0] if len(known) else 0)).find(keys - (known[0] if len(known) else 0))]
+        result = 2 * result
+        result[seen[first]] += 1
+        words = int(((known & ((1 << LENGTH_BITS) - 1)) == 0).sum())
+        cuts = np.cumsum([len(part) for part in parts])[:-1]
+        return pa.table({
+            "chunk": table["chunk"], "shard": table["shard"],
+            "totals": pa.array([_planes(part) for part in np.split(result, cuts)], pa.binary()),
+            "words": pa.array([words] + [0] * (len(parts) - 1), pa.int64()),
+        })
+
+    return messages.groupBy("shard").applyInArrow(answer, ANSWER)
+
+
+def _stored_alone(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored, without the shuffle files that led to it: they are several times its size."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return stored(df, label)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """A chunk's answers in the order of its keys."""
+    return np.concatenate([_from_planes(part) for part in answers.sort_by("shard")["totals"].to_pylist()])
+
+
+def text_scores(docs: DataFrame, held_out: Column, order: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Score all ``docs`` with a model of those that are not held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (of single words) and ``score`` (of the whole model).
     """
     split = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    file, trie, rare_counts = train(split.where(~F.col("held_out")), order, entries)
-    levels = max(trie.levels, default=1)
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"]
+    chunks = stored(_chunks(split), "token-chunks")
+    tokens, trained = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
+    shards = max(1, -(-tokens // shard_tokens))
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = file.mapped()
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch["text"]):
-                stream, ends, text = token_stream(data, offsets)
-                count = len(offsets) - 1
-                word = known.number(stream)
-                common = word >= 0
-                base = np.zeros(len(word))
-                base[common] = known.single(known.arrays["counts"][word[common]])
-                score = base
-                if levels > 1:
-                    context, lower = known.follow(word, ends, levels - 1, base)
-                    _, score = known.step(levels, context, word, lower)
-                rare = np.flatnonzero(~common)
-                bounds = np.concatenate(([0], np.cumsum(np.bincount(text[rare], minlength=count))))
-                own = batch.slice(first, count)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        own["doc_id"], own["held_out"], pa.array(np.bincount(text, minlength=count)),
-                        pa.array(np.bincount(text[common], minlength=count)),
-                        pa.array(np.bincount(text, weights=base, minlength=count)),
-                        pa.array(np.bincount(text, weights=score, minlength=count)),
-                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(stream[rare].view(np.int64))),
-                    ],
-                    names,
-                )
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                grams = _grams(row, order)
+                yield from _messages(row["chunk"], grams.keys, grams.counts, shards).to_batches()
+
+    counted = _stored_alone(_answered(chunks.mapInArrow(ask_counts, MESSAGE)), "ngram-counts")
+    distinct = counted.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+
+    def ask_followers(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        grams = _grams(row, order)
+        new = np.flatnonzero((_totals(answers) % 2 == 1) & (grams.contexts >= 0))
+        followers = np.bincount(grams.contexts[new], minlength=len(grams.keys))
+        context = (grams.keys & ((1 << LENGTH_BITS) - 1)) < order - 1
+        return _messages(row["chunk"], grams.keys[context], followers[context], shards)
+
+    by_chunk = chunks.groupBy("chunk")
+    asked = by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_followers, MESSAGE)
+    followed = _stored_alone(_answered(asked), "ngram-followers")
+    answers = counted.withColumn("followers", F.lit(False)).unionByName(followed.withColumn("followers", F.lit(True)))
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        grams = _grams(row, order)
+        second = answers["followers"].to_numpy()
+        count = _totals(answers.filter(pa.array(~second))) // 2
+        followers = np.zeros(len(count))
+        if order > 1:
+            followers[(grams.keys & ((1 << LENGTH_BITS) - 1)) < order - 1] = _totals(answers.filter(pa.array(second))) // 2
+        word = grams.places[0]
+        base = (count[word] + 1) / (trained + distinct + 1)
+        whole = base.copy()
+        for place in grams.places[1:]:
+            at = np.flatnonzero(place >= 0)
+            at = at[count[grams.contexts[place[at]]] > 0]
+            own, context = count[place[at]], grams.contexts[place[at]]
+            whole[at] = (np.maximum(own - DISCOUNT, 0) + DISCOUNT * followers[context] * whole[at]) / count[context]
+        lengths = np.array(row["lengths"])
+        starts = np.cumsum(lengths) - lengths
+        return pa.table({
+            "doc_id": chunk["doc_ids"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()),
+            "n_tokens": lengths, "n_known": np.add.reduceat((count[word] > 0).astype(np.int64), starts),
+            "train_tokens": pa.array([trained] * len(lengths), pa.int64()),
+            "base_score": np.add.reduceat(np.log10(base), starts), "score": np.add.reduceat(np.log10(whole), starts),
+        })
 
     kind = split.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    partly = stored(split.mapInArrow(rows, schema).withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-
-    total = float(trie.tokens + trie.distinct + 1)
-    rare = (
-        partly.select("row", F.explode("rare").alias("key")).join(rare_counts, "key")
-        .groupBy("row").agg(F.count(F.lit(1)).alias("seen"), F.sum(F.log10((F.col("count") + 1) / total)).alias("sum"))
-    )
-    seen = F.coalesce("seen", F.lit(0))
-    missing = F.coalesce("sum", F.lit(0.0)) + (F.size("rare") - seen) * F.log10(F.lit(1 / total))
-    return partly.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + seen).alias("n_known"),
-        F.lit(trie.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + missing).alias("base_score"), (F.col("score") + missing).alias("score"),
-    )
+    columns = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(score, columns)
