@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, ngram_model, page_text, quality_model, quality_rules, repeated_passages, secrets, simhash, url_rules
+from starmart.llm import bpe, decontamination, licenses, ngram_model, page_text, quality_model, quality_rules, repeated_passages, secrets, simhash, token_alignment, url_rules
+from starmart.llm.license_templates import PHRASES, TEMPLATES
 from starmart.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 #: Hosts and paths that are blocked or allowed whatever the spam rules say.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -86,3 +88,28 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document's text is repeated anywhere in the corpus, and a digest of the rest."""
     cut = repeated_passages.without_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence mentions and notices; ``score`` is the share of its words that belong to them."""
+    found = licenses.license_places(read_table(spark, folder, "documents"), (*PHRASES, *TEMPLATES))
+    named = F.filter("places", lambda place: place["template"].isin([phrase.name for phrase in PHRASES]))
+    starts = F.col("_named.first_word")
+    return found.withColumn("_named", named).select(
+        "doc_id",
+        "n_words",
+        F.size("_named").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.col("_named.label"))), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(F.col("places.label"))), ",").alias("labels"),
+        F.when(F.col("n_words") > 0, F.col("n_covered") / F.col("n_words")).otherwise(0.0).alias("score"),
+    )
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two public tokenizers' tokens align in every document, and how common its links are in the corpus."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    files = token_alignment.Tokenizers(*(os.path.join(tokenizers, name) for name in ALIGNED_TOKENIZERS))
+    return token_alignment.aligned_documents(read_table(spark, folder, "documents"), files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
