@@ -273,13 +273,13 @@ class _Chunk:
         self._chars = self._waiting_chars = 0
 
     def add(self, doc_id: object, text: str | None) -> None:
+        self._ids.append(doc_id)
+        self._hashes.append(None)
         for piece in _pieces(" " + text) if text else ():
-            self._waiting.append((len(self._ids), _parts(piece)))
+            self._waiting.append((len(self._ids) - 1, _parts(piece)))
             self._waiting_chars += len(piece)
             if self._waiting_chars >= SLICE_CHARS:
                 self._align()
-        self._ids.append(doc_id)
-        self._hashes.append(None)
 
     def full(self) -> bool:
         return len(self._ids) == CHUNK_DOCUMENTS or self._chars + self._waiting_chars >= CHUNK_CHARS
@@ -289,7 +289,6 @@ class _Chunk:
         owners = np.repeat([document for document, _ in self._waiting], [len(parts) for _, parts in self._waiting])
         places = self._aligner.places([part for _, parts in self._waiting for part in parts])
         start = 0
-        self._hashes += [None] * (self._waiting[-1][0] + 1 - len(self._hashes)) if self._waiting else []
         for document, parts in self._waiting:
             groups = self._aligner.groups(places[start: start + len(parts)])
             start += len(parts)

@@ -59,7 +59,7 @@ def test_small_slices_chunks_and_memory_change_nothing(monkeypatch, setting):
                 rows.append(chunk.row(0))
                 chunk = token_alignment._Chunk(aligner)
         for row in [*rows, chunk.row(0)]:
-            found.update(zip(row["doc_ids"][0].as_py(), zip(row["n_links"][0].as_py(), row["digests"][0].as_py())))
+            found.update(zip(row["doc_ids"][0].as_py(), zip(row["n_links"][0].as_py(), row["digests"][0].as_py(), strict=True), strict=True))
         return found
 
     whole = links_of()
