@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from starmart.llm.license_templates import Template
-
-#: Words are runs of letters, digits and characters beyond ASCII; all else becomes a space, A-Z is lowered.
-_WORDS_ONLY = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+from starmart.llm.terms import TERMS_ONLY
 
 _MARKUP = re.compile(r"<<(beginOptional|endOptional|var;[^>]*)>>")
 
@@ -39,7 +37,7 @@ class Automaton:
         opened: list[int] = []
         for i, part in enumerate(_MARKUP.split(text)):
             if i % 2 == 0:
-                self.steps += part.encode().translate(_WORDS_ONLY).split()
+                self.steps += part.encode().translate(TERMS_ONLY).split()
             elif part == "beginOptional":
                 opened.append(len(self.steps))
             elif part == "endOptional":
@@ -89,7 +87,7 @@ class Scanner:
 
     def places(self, text: bytes) -> tuple[int, list[tuple[Template, int, int]]]:
         """The number of words, and (template, first word, number of words) of every place in order."""
-        text = text.translate(_WORDS_ONLY)
+        text = text.translate(TERMS_ONLY)
         inside = np.frombuffer(text, dtype=np.uint8) != 0x20
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontamination, licenses, ngram_model, page_text, quality_model, quality_rules, repeated_passages, secrets, simhash, token_alignment, url_rules
+from starmart.llm import bpe, decontamination, licenses, ngram_model, page_text, quality_model, quality_rules, ranked_search, repeated_passages, secrets, simhash, token_alignment, url_rules
 from starmart.llm.license_templates import PHRASES, TEMPLATES
 from starmart.sources.tables import read_table
 
@@ -113,3 +113,8 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     files = token_alignment.Tokenizers(*(os.path.join(tokenizers, name) for name in ALIGNED_TOKENIZERS))
     return token_alignment.aligned_documents(read_table(spark, folder, "documents"), files).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most weighted terms with each benchmark item."""
+    return ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=10)
