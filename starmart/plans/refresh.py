@@ -1,7 +1,7 @@
 """Refresh jobs: CSV drops → staging → star → marts.
 
-* ``load_staging`` parses drop files, writes the accepted rows as the staging
-  table and the per-file report beside it.
+* ``load_staging`` and ``load_folder`` type the records of drop files, write those of accepted files as
+  the staging table and the per-file report beside it.
 * ``star_refresh`` rebuilds the eight star tables from one staging snapshot
   and replaces the previous ones.  Every builder is deterministic, so a rerun,
   also after a stop part way, writes the same tables.
@@ -19,16 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import marts, star
-from starmart.schema import MART_SORT_KEYS
+from starmart.schema import MART_SORT_KEYS, STAGING_NAMES
 from starmart.session import fresh_folder
-from starmart.sources.csv_drops import (
-    file_report,
-    parse_drop_files,
-    rejection_report,
-    spread_for,
-    staging_rows,
-    tokenize_accepted,
-)
+from starmart.sources import csv_records
+from starmart.sources.csv_drops import spread_for
 from starmart.sources.sinks import write_counted, write_overwrite, write_sorted
 from starmart.sources.tables import StarTables, read_staging, table_path
 
@@ -49,24 +43,34 @@ def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
 
 
 def load_staging(spark: SparkSession, files: DataFrame, folder: str, spread: int | None = None) -> tuple[int, int]:
+    """Load drop files given as (file_name, content) rows; see ``load_records``."""
+    spread = spread or spread_for(files)
+    dealt = files.repartition(spread) if spread else files
+    return load_records(spark, files.select("file_name"), csv_records.content_records(dealt), folder)
+
+
+def load_folder(spark: SparkSession, path: str, folder: str, glob: str = "*.csv") -> tuple[int, int]:
+    """Load the drop files in the folder ``path``, of any size; see ``load_records``."""
+    return load_records(
+        spark, csv_records.folder_names(spark, path, glob), csv_records.folder_records(spark, path, glob), folder)
+
+
+def load_records(spark: SparkSession, names: DataFrame, records: DataFrame, folder: str) -> tuple[int, int]:
     """Write the staging table ``mock_data``, the per-file report and the rejected files with
     their reasons under ``folder``.
 
-    Returns (staging rows, rejected files).  Every file is validated once,
-    for the per-file report.  The rows then come from the accepted files,
-    only tokenized again, and the reasons from the rejected files, validated
-    again; each is picked with a semi-join on the small written report, which
-    Spark broadcasts when its measured size allows.  Caching the parsed text
-    instead would hold about three times the raw CSV on the executors.
+    Returns (staging rows, rejected files).  Every record is typed once and stored with what is wrong with
+    it; the report adds that up per file, and the staging table takes the records of accepted files.
     """
-    spread = spread or spread_for(files)
-    write_overwrite(file_report(parse_drop_files(files, spread)), table_path(folder, "file_report"))
-    report = spark.read.parquet(table_path(folder, "file_report"))
-    accepted = files.join(report.filter("accepted").select("file_name"), "file_name", "left_semi")
-    refused = files.join(report.filter(~F.col("accepted")).select("file_name"), "file_name", "left_semi")
-    rejected = write_counted(rejection_report(parse_drop_files(refused, spread)), table_path(folder, REJECTS_TABLE))
-    rows = staging_rows(tokenize_accepted(accepted, spread))
-    return write_counted(rows, table_path(folder, "mock_data")), rejected
+    work = fresh_folder(spark, "typed-records")
+    write_overwrite(csv_records.typed_records(records), work)
+    typed = spark.read.parquet(work)
+    write_overwrite(csv_records.judged_files(names, typed), f"{work}-files")
+    judged = spark.read.parquet(f"{work}-files")
+    write_overwrite(judged.drop("problem"), table_path(folder, "file_report"))
+    rejected = write_counted(judged.filter(~F.col("accepted")).drop("accepted"), table_path(folder, REJECTS_TABLE))
+    rows = typed.join(judged.filter("accepted").select("file_name"), "file_name", "left_semi")
+    return write_counted(rows.select(*STAGING_NAMES), table_path(folder, "mock_data")), rejected
 
 
 def build_star(staging: DataFrame) -> dict[str, DataFrame]:
