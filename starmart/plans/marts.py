@@ -21,11 +21,11 @@ from starmart.functions.numeric import exact_avg
 from starmart.schema import MART_COLUMNS, spark_type
 
 
-def fact_totals(fact: DataFrame, key: str) -> DataFrame:
-    """Per non-NULL ``key``: fact rows, exact price sum and count, quantity sum."""
+def fact_totals(fact: DataFrame, key: str, *also: str) -> DataFrame:
+    """Per non-NULL ``key`` (and further columns): fact rows, exact price sum and count, quantity sum."""
     return (
         fact.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(key, *also)
         .agg(
             F.count(F.lit(1)).alias("_rows"),
             F.sum("sale_total_price").alias("_price_sum"),

@@ -35,7 +35,7 @@ REJECTS_TABLE = "rejected_files"
 CONCURRENT_WRITES = 4  # independent table writes submitted together, so small ones overlap
 
 
-def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
+def in_parallel(tasks: dict[str, object]) -> dict[str, object]:
     """Run independent Spark actions from a few threads; Spark schedules their jobs side by side."""
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = {name: pool.submit(task) for name, task in tasks.items()}
@@ -97,7 +97,7 @@ def star_refresh(spark: SparkSession, staging_path: str, folder: str) -> DataFra
     """Rebuild and replace the star under ``folder``; returns (table_name, row_count)."""
     staging = read_staging(spark, staging_path)  # files are listed once: one snapshot
     tables = build_star(staging)
-    written = _in_parallel({
+    written = in_parallel({
         name: (lambda df=df, name=name: write_counted(df, table_path(folder, name))) for name, df in tables.items()})
     counts = [(name, written[name]) for name in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -135,7 +135,7 @@ def marts_refresh(spark: SparkSession, star_folder: str, folder: str, mode: str
         return write_sorted(df, table_path(folder, name), MART_SORT_KEYS[name], mode,
                             [F.count(F.lit(1)).alias("row_count"), F.sum(revenue).alias("revenue_total")])
 
-    written = _in_parallel({name: (lambda n=name, d=df: publish(n, d))
+    written = in_parallel({name: (lambda n=name, d=df: publish(n, d))
                             for name, df in build_marts(star_folder, spark).items()})
     out = []
     for name in MART_TABLES:

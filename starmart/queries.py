@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, cohorts, incremental, marts, master_records, quality, refresh, reports, segments, star
+from starmart.plans import analytics, arrivals, cohorts, incremental, live_marts, marts, master_records, quality, refresh, reports, segments, star
 from starmart.plans import sales_cube as cube
 from starmart.schema import STORE_ATTRS, SUPPLIER_ATTRS
 from starmart.session import fresh_folder
-from starmart.sources import csv_drops
+from starmart.sources import csv_drops, csv_records
 from starmart.sources.tables import StarTables, read_staging, read_table, stream_path, table_path
 from starmart.streaming import sales_time, staging_files
 
@@ -409,8 +409,27 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Add all CSV drops to a new star; returns what each accepted file added."""
-    log = incremental.load_new_files(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "incremental"))
-    return log.select("file_name", "fact_rows", *[entity[0] for entity in incremental.ENTITIES])
+    history = incremental.load_new_files(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "incremental"))
+    return history.log.select("file_name", "fact_rows", *[entity[0] for entity in incremental.ENTITIES])
+
+
+def star_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all CSV drops, one star version per accepted file; returns every version's table sizes."""
+    history = incremental.load_new_files(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "versions"))
+    return history.row_counts()
+
+
+def marts_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all CSV drops and keep the six marts current; returns what each file changed in each mart."""
+    history = incremental.load_new_files(spark, read_table(spark, folder, "mock_csv"), fresh_folder(spark, "live-marts"))
+    return live_marts.changes(history)
+
+
+def csv_missing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered CSV drops that never arrived, came late or were rejected."""
+    files = read_table(spark, folder, "mock_csv")
+    typed = csv_records.typed_records(csv_records.content_records(files))
+    return arrivals.file_arrivals(files, csv_records.judged_files(files.select("file_name"), typed))
 
 
 def sales_time_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,12 +41,6 @@ def read_drop_folder(spark: SparkSession, path: str, glob: str = "*.csv") -> Dat
     return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 
-def missing_drop_files(files: DataFrame, expected: list[str]) -> DataFrame:
-    """Expected drop file names that did not arrive, as ``file_name`` rows."""
-    names = files.sparkSession.createDataFrame([(n,) for n in expected], "file_name string")
-    return names.join(files.select("file_name"), "file_name", "left_anti")
-
-
 def spread_for(files: DataFrame) -> int | None:
     """How many partitions to deal files over: the cluster's cores when the input has fewer splits.
 

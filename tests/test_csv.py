@@ -110,8 +110,6 @@ def test_read_drop_folder(spark, scratch):
     files = csv_drops.read_drop_folder(spark, scratch)
     assert sorted(r.file_name for r in files.collect()) == sorted(list(FILES)[:3])
     assert csv_drops.read_drop_folder(spark, scratch, glob="*.none").count() == 0
-    missing = csv_drops.missing_drop_files(files, [*list(FILES)[:2], "never.csv"])
-    assert [r.file_name for r in missing.collect()] == ["never.csv"]
 
 
 def test_other_column_layouts(spark):

@@ -1,5 +1,6 @@
-"""Incremental loads give the star of one load, and a reset leaves no earlier row."""
+"""Incremental loads give the star of one load, in versions; and a reset leaves no earlier row."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import incremental, refresh
@@ -12,44 +13,70 @@ def _rows(df):
     return sorted(map(repr, map(tuple, df.collect())))
 
 
-def _star(spark, folder, loads):
-    return {t: incremental.loaded_table(spark, folder, t, loads) for t in refresh.STAR_TABLES}
+def _star(history, version=None):
+    return {name: _rows(history.table(name, version)) for name in incremental.TABLES}
 
 
 def test_loads_in_parts_equal_one_load(spark, odd, scratch):
     files = read_table(spark, odd, "mock_csv")
     names = [r.file_name for r in files.orderBy("arrived_at", "file_name").select("file_name").collect()]
-    whole = incremental.load_new_files(spark, files, f"{scratch}/whole").drop("load", "file_number")
-    for count in (len(names) // 2, len(names)):
-        log = incremental.load_new_files(spark, files.filter(F.col("file_name").isin(names[:count])), f"{scratch}/parts")
-    assert _rows(log.drop("load", "file_number").select(whole.columns)) == _rows(whole)
-
-    # The same files again add nothing, and keys stay as they were.
-    loads = log.agg(F.max("load")).first()[0]
-    before = {t: _rows(df) for t, df in _star(spark, f"{scratch}/parts", loads).items()}
+    whole = incremental.load_new_files(spark, files, f"{scratch}/whole")
+    first = incremental.load_new_files(spark, files.filter(F.col("file_name").isin(names[: len(names) // 2])), f"{scratch}/parts")
+    before = _star(first)
+    parts = incremental.load_new_files(spark, files, f"{scratch}/parts")
+    assert _rows(parts.log.drop("load").select(whole.log.columns[:-1])) == _rows(whole.log.drop("load"))
+    # Keys may differ between the two stars, everything else is the same, in every version.
+    counts = _rows(whole.row_counts())
+    assert _rows(parts.row_counts()) == counts and len(counts) == 8 * parts.highest
+    for name in ("dim_date", "dim_customers", "dim_pets", "dim_sellers", "dim_products"):
+        assert _rows(parts.table(name)) == _rows(whole.table(name))
+
+    # Later loads change no earlier version, and the same files again add nothing.
+    assert _star(parts, first.highest) == before
+    after = _star(parts)
     again = incremental.load_new_files(spark, files, f"{scratch}/parts")
-    assert again.count() == log.count()
-    after = _star(spark, f"{scratch}/parts", loads + 1)
-    assert {t: _rows(df) for t, df in after.items()} == before
+    assert again.highest == parts.highest and _star(again) == after
 
     staged, _ = load_drop_files(files)
-    sums = log.agg(*[F.sum(c).alias(c) for c in ["fact_rows", *[e[0] for e in incremental.ENTITIES]]]).first()
-    assert sums.fact_rows == staged.count() == after["fact_sales"].select("sale_id").distinct().count()
+    sums = parts.log.agg(*[F.sum(c).alias(c) for c in ["fact_rows", *[e[0] for e in incremental.ENTITIES]]]).first()
+    facts = parts.table("fact_sales")
+    assert sums.fact_rows == staged.count() == facts.select("sale_id").distinct().count()
     for counted, table, key, source in incremental.ENTITIES:
-        assert sums[counted] == after[table].count() == staged.select(*source).distinct().count()
-        assert _rows(after[table].select(*key)) == _rows(staged.select(*source).distinct())
-    assert after["fact_sales"].join(after["dim_stores"], "store_id").count() == sums.fact_rows
+        assert sums[counted] == parts.table(table).count() == staged.select(*source).distinct().count()
+        assert _rows(parts.table(table).select(*key)) == _rows(staged.select(*source).distinct())
+    assert facts.join(parts.table("dim_stores"), "store_id").count() == sums.fact_rows
+
+    # An earlier version is made current again: the later files count as new, and load on top of it.
+    parts.restore(first.highest)
+    restored = incremental.History(spark, f"{scratch}/parts")
+    assert _star(restored) == before and _star(restored, parts.highest) == after
+    reloaded = incremental.load_new_files(spark, files, f"{scratch}/parts")
+    assert reloaded.highest > parts.highest
+    assert {name: len(rows) for name, rows in _star(reloaded).items()} == {name: len(rows) for name, rows in after.items()}
+    last = {r.table_name: r.row_count for r in reloaded.row_counts().filter(F.col("version") == reloaded.highest).collect()}
+    assert last == {name: len(rows) for name, rows in after.items()}
+    with pytest.raises(ValueError):
+        reloaded.restore(99)
 
 
-def test_interrupted_load_is_written_again(spark, odd, scratch):
+def test_stopped_load_is_not_seen_and_written_again(spark, odd, scratch, monkeypatch):
     files = read_table(spark, odd, "mock_csv")
-    # Rows of a load that stopped before its log was written.
-    left = spark.createDataFrame([(7, "Nobody")], "customer_id bigint, customer_first_name string")
-    left.write.parquet(f"{table_path(scratch, 'dim_customers')}/load=1")
-    log = incremental.load_new_files(spark, files, scratch)
-    customers = incremental.loaded_table(spark, scratch, "dim_customers", 1)
-    assert customers.count() == log.agg(F.sum("new_customers")).first()[0]
-    assert customers.filter("customer_first_name = 'Nobody'").count() == 0
+    names = [r.file_name for r in files.orderBy("arrived_at", "file_name").select("file_name").collect()]
+    first = incremental.load_new_files(spark, files.filter(F.col("file_name") == names[0]), scratch)
+    before = _star(first)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.star, "build_fact_sales", stopped)
+        with pytest.raises(RuntimeError):
+            incremental.load_new_files(spark, files, scratch)
+    stopped_at = incremental.History(spark, scratch)
+    assert stopped_at.current == first.current and _star(stopped_at) == before
+    done = incremental.load_new_files(spark, files, scratch)
+    for counted, table, _, _ in incremental.ENTITIES:
+        assert done.table(table).count() == done.log.agg(F.sum(counted)).first()[0]
 
 
 def test_reset_empties_staging_and_star_only(spark, sf0001, scratch):
