@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from starmart.session import fresh_folder
 from starmart.sources.csv_drops import spread_for
 from starmart.sources.csv_records import content_records, judged_files, typed_records
 from starmart.sources.sinks import write_append, write_overwrite
-from starmart.sources.tables import read_table, table_path
+from starmart.sources.tables import read_table, table_if_any, table_path
 
 LOG = "load_log"
 REJECTED = "rejected_files"
@@ -51,24 +50,15 @@ _BUILDERS = {
 _NUMBERED = {"dim_stores": "store_id", "dim_suppliers": "supplier_id"}
 
 
-def _table_if_any(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    try:
-        return read_table(spark, folder, name)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class History:
     """The versions of the star under ``folder``: one for each accepted file, from 1."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         #: One row per version: the file that made it, what it added and the ranges of versions it consists of.
-        self.log = _table_if_any(spark, folder, LOG)
+        self.log = table_if_any(spark, folder, LOG)
         self.loads, self.highest = self.log.agg(F.max("load"), F.max("version")).first() if self.log else (0, 0)
-        restored = _table_if_any(spark, folder, RESTORED)
+        restored = table_if_any(spark, folder, RESTORED)
         last = restored.orderBy(F.desc("number")).first() if restored else None
         self.restored = last.number if last else 0
         self.current = last.version if last and last.highest == self.highest else self.highest

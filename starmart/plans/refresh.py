@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from starmart.schema import MART_SORT_KEYS, STAGING_NAMES
 from starmart.session import fresh_folder
 from starmart.sources import csv_records
 from starmart.sources.csv_drops import spread_for
-from starmart.sources.sinks import write_counted, write_overwrite, write_sorted
-from starmart.sources.tables import StarTables, read_staging, table_path
+from starmart.sources.sinks import write_append, write_counted, write_overwrite, write_sorted
+from starmart.sources.tables import StarTables, read_staging, table_if_any, table_path
 
 STAR_TABLES = [
     "dim_date", "dim_customers", "dim_pets", "dim_sellers",
@@ -32,6 +33,7 @@ STAR_TABLES = [
 ]
 MART_TABLES = list(MART_SORT_KEYS)
 REJECTS_TABLE = "rejected_files"
+USED_STARS = "used_stars"
 CONCURRENT_WRITES = 4  # independent table writes submitted together, so small ones overlap
 
 
@@ -103,6 +105,35 @@ def star_refresh(spark: SparkSession, staging_path: str, folder: str) -> DataFra
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def replace_star(spark: SparkSession, staging_path: str, root: str) -> DataFrame:
+    """Rebuild the star beside the one in use under ``root`` and switch to it in one step.
+
+    A rebuild that stops at any point leaves the star in use as it is.  Returns (table_name, row_count).
+    """
+    rebuilt = f"star-{uuid.uuid4().hex}"
+    counts = star_refresh(spark, staging_path, f"{root}/{rebuilt}")
+    switch_star(spark, root, rebuilt)
+    return counts
+
+
+def switch_star(spark: SparkSession, root: str, name: str) -> None:
+    """Make the star ``name`` the one in use; earlier ones stay and can be switched back to."""
+    used = star_names(spark, root)
+    row = spark.createDataFrame([(len(used) + 1, name)], "number int, name string")
+    write_append(row.coalesce(1), table_path(root, USED_STARS))
+
+
+def star_names(spark: SparkSession, root: str) -> list[str]:
+    """The stars that were in use under ``root``, the present one last."""
+    used = table_if_any(spark, root, USED_STARS)
+    return [row.name for row in used.orderBy("number").collect()] if used else []
+
+
+def current_star(spark: SparkSession, root: str) -> str:
+    """The folder of the star in use under ``root``."""
+    return f"{root}/{star_names(spark, root)[-1]}"
+
+
 def build_marts(star_folder: str, spark: SparkSession) -> dict[str, DataFrame]:
     """The six marts; the fact's totals per product are stored once and serve two of them."""
     t = StarTables(spark, star_folder)
@@ -148,8 +179,8 @@ def warehouse_full_refresh(spark: SparkSession, files: DataFrame, folder: str) -
     """CSV drops → staging → star → marts under ``folder``; returns (layer, table_name, row_count)."""
     staging_folder, star_folder, mart_folder = (f"{folder.rstrip('/')}/{x}" for x in ("staging", "star", "marts"))
     staged_rows, _ = load_staging(spark, files, staging_folder)
-    star_counts = star_refresh(spark, table_path(staging_folder, "mock_data"), star_folder).collect()
-    mart_counts = marts_refresh(spark, star_folder, mart_folder).collect()
+    star_counts = replace_star(spark, table_path(staging_folder, "mock_data"), star_folder).collect()
+    mart_counts = marts_refresh(spark, current_star(spark, star_folder), mart_folder).collect()
     rows = [("staging", "mock_data", staged_rows)]
     rows += [("star", r["table_name"], r["row_count"]) for r in star_counts]
     rows += [("mart", r["mart_name"], r["row_count"]) for r in mart_counts]

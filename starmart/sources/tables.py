@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_if_any(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The table ``name``, or None if nothing was ever written to it."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Select ``columns`` in order, cast to their declared types."""
     return df.select(*[F.col(n).cast(spark_type(k)).alias(n) for n, k in columns])

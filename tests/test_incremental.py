@@ -1,6 +1,9 @@
 """Incremental loads give the star of one load, in versions; and a reset leaves no earlier row."""
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans import incremental, refresh
@@ -14,15 +17,33 @@ def _rows(df):
 
 
 def _star(history, version=None):
-    return {name: _rows(history.table(name, version)) for name in incremental.TABLES}
+    """Row count and content hash of every star table, in one job."""
+    sums = []
+    for name in incremental.TABLES:
+        table = history.table(name, version)
+        content = F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))
+        sums.append(table.agg(F.count(F.lit(1)), content).select(F.lit(name), "*"))
+    return {name: (count, content) for name, count, content in reduce(DataFrame.union, sums).collect()}
+
 
+def _stopped(*args):
+    raise RuntimeError("stopped")
 
-def test_loads_in_parts_equal_one_load(spark, odd, scratch):
+
+def test_loads_in_parts_equal_one_load(spark, odd, scratch, monkeypatch):
     files = read_table(spark, odd, "mock_csv")
     names = [r.file_name for r in files.orderBy("arrived_at", "file_name").select("file_name").collect()]
     whole = incremental.load_new_files(spark, files, f"{scratch}/whole")
     first = incremental.load_new_files(spark, files.filter(F.col("file_name").isin(names[: len(names) // 2])), f"{scratch}/parts")
     before = _star(first)
+
+    # A load that stops before its log is written is not seen, and the next one starts over.
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.star, "build_fact_sales", _stopped)
+        with pytest.raises(RuntimeError):
+            incremental.load_new_files(spark, files, f"{scratch}/parts")
+    assert _star(incremental.History(spark, f"{scratch}/parts")) == before
+
     parts = incremental.load_new_files(spark, files, f"{scratch}/parts")
     assert _rows(parts.log.drop("load").select(whole.log.columns[:-1])) == _rows(whole.log.drop("load"))
     # Keys may differ between the two stars, everything else is the same, in every version.
@@ -52,33 +73,14 @@ def test_loads_in_parts_equal_one_load(spark, odd, scratch):
     assert _star(restored) == before and _star(restored, parts.highest) == after
     reloaded = incremental.load_new_files(spark, files, f"{scratch}/parts")
     assert reloaded.highest > parts.highest
-    assert {name: len(rows) for name, rows in _star(reloaded).items()} == {name: len(rows) for name, rows in after.items()}
+    sizes = {name: count for name, (count, _) in after.items()}
+    assert {name: count for name, (count, _) in _star(reloaded).items()} == sizes
     last = {r.table_name: r.row_count for r in reloaded.row_counts().filter(F.col("version") == reloaded.highest).collect()}
-    assert last == {name: len(rows) for name, rows in after.items()}
+    assert last == sizes
     with pytest.raises(ValueError):
         reloaded.restore(99)
 
 
-def test_stopped_load_is_not_seen_and_written_again(spark, odd, scratch, monkeypatch):
-    files = read_table(spark, odd, "mock_csv")
-    names = [r.file_name for r in files.orderBy("arrived_at", "file_name").select("file_name").collect()]
-    first = incremental.load_new_files(spark, files.filter(F.col("file_name") == names[0]), scratch)
-    before = _star(first)
-
-    def stopped(*args):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(incremental.star, "build_fact_sales", stopped)
-        with pytest.raises(RuntimeError):
-            incremental.load_new_files(spark, files, scratch)
-    stopped_at = incremental.History(spark, scratch)
-    assert stopped_at.current == first.current and _star(stopped_at) == before
-    done = incremental.load_new_files(spark, files, scratch)
-    for counted, table, _, _ in incremental.ENTITIES:
-        assert done.table(table).count() == done.log.agg(F.sum(counted)).first()[0]
-
-
 def test_reset_empties_staging_and_star_only(spark, sf0001, scratch):
     staging = table_path(f"{scratch}/staging", "mock_data")
     read_staging(spark, table_path(sf0001, "mock_data")).write.parquet(staging)

@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import pytest
 
 from starmart.plans import refresh
 from starmart.sources.tables import table_path
@@ -21,6 +22,29 @@ def test_star_refresh_is_repeatable(spark, sf0001, scratch):
     assert _snapshot(spark, scratch, refresh.STAR_TABLES) == first
 
 
+def test_stopped_rebuild_leaves_the_star_in_use(spark, sf0001, scratch, monkeypatch):
+    staging = table_path(sf0001, "mock_data")
+    refresh.replace_star(spark, staging, scratch)
+    used = refresh.current_star(spark, scratch)
+    rows = _snapshot(spark, used, ["dim_stores"])
+    write = refresh.write_counted
+
+    def stopped(df, path, *args):
+        if "dim_products" in path:
+            raise RuntimeError("stopped")
+        return write(df, path, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "write_counted", stopped)
+        with pytest.raises(RuntimeError):
+            refresh.replace_star(spark, staging, scratch)
+    assert refresh.current_star(spark, scratch) == used and _snapshot(spark, used, ["dim_stores"]) == rows
+    refresh.replace_star(spark, staging, scratch)
+    assert refresh.current_star(spark, scratch) != used
+    refresh.switch_star(spark, scratch, used.rsplit("/", 1)[1])
+    assert refresh.current_star(spark, scratch) == used
+
+
 def test_marts_refresh_appends_sorted(spark, sf0001, scratch):
     out = refresh.marts_refresh(spark, sf0001, scratch).collect()
     assert {r.mart_name for r in out} == set(refresh.MART_TABLES)
