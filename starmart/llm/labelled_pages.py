@@ -31,6 +31,12 @@ COMMENTS = (
 )
 FOOTERS = ("footer", "div class='footer'", "div id='footer'", "footer class='site-footer'", "div class='copyright'")
 
+#: Elements around the whole page or its article, whose names speak of other parts.
+WRAPPERS = (
+    "div class='header-image'", "div class='has-sidebar'", "div class='sidebar-right page'", "div id='page'", "div class='comments-open'",
+    "div class='site menu-open'", "div class='wrapper'", "div class='container with-footer'", "div class='ad-free'",
+)
+
 WORDS = "the of and a river stone light over under green walks seven old quiet when bread names it from house".split()
 
 
@@ -54,6 +60,18 @@ class _Writer:
         links = "".join(f"<li><a href='/x'>{self.words(1, 4)}</a></li>" for _ in range(self._draw.randint(2, 6)))
         return self.inside(self.pick(MENUS), f"<ul>{links}</ul>")
 
+    def link_bar(self) -> str:
+        mark = self.pick((" | ", " ", " - ", ""))
+        links = mark.join(f"<a href='/x'>{self.words(1, 4)}</a>" for _ in range(self._draw.randint(2, 7)))
+        return self.inside(self.pick(("div", "p", "div class='bar'", "td")), links)
+
+    def rows(self) -> str:
+        """A list or a table, as they stand in articles."""
+        cells = [self.words(1, 20) + self.pick((".", "")) for _ in range(self._draw.randint(2, 5))]
+        if self.chance(0.5):
+            return self.inside(self.pick(("ul", "ol")), "".join(f"<li class='maintext'>{cell}</li>" for cell in cells))
+        return self.inside("table", "".join(f"<tr><td class='maintext'>{cell}</td></tr>" for cell in cells))
+
     def notice(self) -> str:
         text = self.words(2, 40) + self.pick((".", "", "!"))
         return self.inside(self.pick(NOTICES), self.pick((text, f"<p>{text}</p>")))
@@ -70,6 +88,8 @@ class _Writer:
             ending = self.pick((".", ".", ".", "", " |", "!!"))
             link = f" <a href='/y'>{self.words(1, 3)}</a>" if self.chance(0.15) else ""
             parts.append(f"<{element} class='maintext'>{text}{link}{ending}</{element}>")
+            if self.chance(0.12):
+                parts.append(self.rows())
             if self.chance(0.06):
                 parts.append(self.notice())
         return self.inside(self.pick(ARTICLES), "".join(parts))
@@ -80,7 +100,13 @@ class _Writer:
     def page(self) -> str:
         before = [part() for part in (self.menu, self.notice, self.menu) if self.chance(0.6)]
         after = [part() for part in (self.comments, self.menu, self.notice) if self.chance(0.5)]
-        return "".join((*before, self.article(), *after, self.footer() if self.chance(0.85) else ""))
+        if self.chance(0.2):
+            before.append(self.link_bar())
+        article = self.article()
+        if self.chance(0.35):
+            article = self.inside(self.pick(WRAPPERS), article)
+        whole = "".join((*before, article, *after, self.footer() if self.chance(0.85) else ""))
+        return self.inside(self.pick(WRAPPERS), whole) if self.chance(0.35) else whole
 
 
 def labelled_pages(count: int = 400) -> list[str]:

@@ -4,7 +4,7 @@ A page is read into leaf blocks: text between block-level tags, each with the ta
 it.  A linear-chain model scores every block as main text or not from those surroundings and from the
 text itself (length, share of links, how it ends), and neighbouring blocks through the labels they take;
 the best labelling of the whole page is found by the Viterbi algorithm.  The model is trained on the
-labelled pages of ``labelled_pages`` when first used, in about a second, and is a few hundred numbers.
+labelled pages of ``labelled_pages`` when first used, in a few seconds, and is a few hundred numbers.
 
 Defined results: a NULL or empty page, or one without main text, gives empty text; scripts, styles,
 comments and the elements of a page's head are never text; unclosed and stray tags are tolerated, but an
@@ -15,6 +15,7 @@ repeated rows are all returned; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -30,11 +31,13 @@ from starmart.llm.labelled_pages import labelled_pages
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
     re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_LINK_TAG = re.compile(r"<(/?)a(?![^\s/>])", re.IGNORECASE)
+_MARKS = re.compile(r"[\W_]+")
 _NAME_WORD = re.compile("[a-z]+")
 
 #: Elements whose content is never text of the page: those that hold characters up to their closing tag, and those
@@ -56,13 +59,26 @@ class Block(NamedTuple):
 
 
 def _surroundings(tag: str, attributes: str) -> frozenset[str]:
+    """What an element says of the blocks in it.  Classes of the whole page say nothing of its parts."""
     names = {f"tag {tag}"}
-    if attributes:
+    if attributes and tag not in ("html", "body"):
         for found in _NAMES.finditer(attributes):
             names.update(f"name {word}" for word in _NAME_WORD.findall("".join(filter(None, found.groups())).lower()))
     return frozenset(names)
 
 
+def _letters(text: str) -> int:
+    """How many letters and digits a text has."""
+    return len(_MARKS.sub("", text))
+
+
+def _inside(around: frozenset[str], tag: str, attributes: str) -> frozenset[str]:
+    """The surroundings of blocks in an element.  What lies around an article or the main part counts as far away."""
+    if tag in ("article", "main"):
+        around = frozenset(name if name.startswith("far ") else f"far {name}" for name in around)
+    return around | _surroundings(tag, attributes)
+
+
 def _element_ends(page: str, tag: str) -> dict[int, int]:
     """Where each closed element of a kind ends, by the end of its opening tag."""
     ends: dict[int, int] = {}
@@ -85,9 +101,10 @@ def leaf_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order."""
     blocks: list[Block] = []
     open_tags: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    open_counts: Counter[str] = Counter()
     text: list[str] = []
     link_chars = 0
-    in_link = False
+    link_end = 0
     unread_ends: dict[str, dict[int, int]] = {}
 
     def end_block() -> None:
@@ -103,22 +120,26 @@ def leaf_blocks(page: str) -> list[Block]:
         place = found.end()
         if (plain := found["text"]) is not None:
             text.append(plain)
-            link_chars += len(plain) * in_link
+            if place <= link_end:
+                link_chars += _letters(plain)
             continue
         if found["tag"] is None:
             continue
         tag = found["tag"].lower()
-        if tag == "a":
-            in_link = not found["close"]
+        if tag == "a" and not found["close"]:
+            following = _LINK_TAG.search(page, place)  # A link that nobody closes is none.
+            link_end = following.start() if following and following[1] else 0
         if tag == "br":
             text.append(" ")
         if tag in INLINE or tag == "br":
             continue
         end_block()
         if found["close"]:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
-            if depth:
-                del open_tags[depth:]
+            closed = open_counts[tag] == 0
+            while not closed:
+                inner = open_tags.pop()[0]
+                open_counts[inner] -= 1
+                closed = inner == tag
         elif tag in UNREAD:
             if tag not in unread_ends:
                 unread_ends[tag] = _element_ends(page, tag)
@@ -128,8 +149,9 @@ def leaf_blocks(page: str) -> list[Block]:
             place = end.end()
         elif tag not in VOID and tag != "head":  # A head may end without a tag, so nothing counts as inside it.
             if open_tags[-1][0] in ("p", "li", "dt", "dd", "td", "th", "tr", "option") and (open_tags[-1][0] == "p" or open_tags[-1][0] == tag):
-                open_tags.pop()
-            open_tags.append((tag, open_tags[-1][1] | _surroundings(tag, found["attributes"])))
+                open_counts[open_tags.pop()[0]] -= 1
+            open_tags.append((tag, _inside(open_tags[-1][1], tag, found["attributes"])))
+            open_counts[tag] += 1
     end_block()
     return blocks
 
@@ -138,7 +160,7 @@ def block_features(block: Block) -> set[str]:
     """What the model knows of a block."""
     size = len(block.text)
     features = {"any", f"length {min(size, 2000).bit_length() // 2}", *block.surroundings}
-    features.add(f"links {4 * min(block.link_chars, size) // size}")
+    features.add(f"links {4 * block.link_chars // max(_letters(block.text), block.link_chars) if block.link_chars else 0}")
     if block.text[-1] in ".!?\"'":
         features.add("ends like a sentence")
     if "©" in block.text:
