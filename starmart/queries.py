@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, arrivals, cohorts, incremental, live_marts, marts, master_records, quality, refresh, reports, segments, star
+from starmart.plans import analytics, arrivals, cohorts, companions, incremental, live_marts, marts, master_records, quality, refresh, reports, segments, star
 from starmart.plans import sales_cube as cube
 from starmart.schema import STORE_ATTRS, SUPPLIER_ATTRS
 from starmart.session import fresh_folder
@@ -317,6 +317,11 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.customer_cohort_retention(t.fact_sales, t.dim_date)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products whose buyers overlap most with each product's own."""
+    return companions.bought_together(StarTables(spark, folder).fact_sales, top=5)
+
+
 # Data-quality checks
 
 def store_supplier_master_ids(spark: SparkSession, folder: str) -> DataFrame:
