@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: White space that ends a word: space and the control characters from tab to carriage return.
 WHITE = np.zeros(256, dtype=bool)
@@ -22,6 +23,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"): ord("Z") + 1] += 32
 
 SLICE_BYTES = 1 << 18
+#: Bytes from which a span's own bytes decide whether it equals another.
+LONG_SPAN = 512
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -47,6 +50,7 @@ class SpanHasher:
     """Hashes of spans of one byte array; ``seed`` picks one of many independent hashes."""
 
     def __init__(self, data: np.ndarray, seed: int = 1):
+        self._data = data
         rng = np.random.default_rng(seed)
         values = rng.integers(0, 1 << 64, 256, dtype=np.uint64)
         base = int(rng.integers(0, 1 << 61)) * 8 + 5
@@ -59,6 +63,16 @@ class SpanHasher:
         """The hash of ``data[start:end]`` for each pair of positions."""
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
 
+    def contents(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """As ``spans``, but long spans are hashed from their bytes.
+
+        Sums modulo 2**64 are equal for certain different strings of 1024 bytes and more, whatever the seed.
+        """
+        hashes = self.spans(start, end)
+        for i in np.flatnonzero(end - start > LONG_SPAN).tolist():
+            hashes[i] = xxhash.xxh3_64_intdigest(self._data[start[i]: end[i]])
+        return hashes
+
     def windows(self, width: int) -> np.ndarray:
         """The hash of every window of ``width`` bytes, by its first position."""
         count = max(0, len(self._sums) - width)

@@ -71,11 +71,11 @@ def measure_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     line_start, line_end = breaks[line], breaks[line + 1]
     line_end = line_end - (data[line_end - 1] == 0x0A)
     line_text = np.searchsorted(offsets, line_start, side="right") - 1
-    earlier, _ = _seen_before(line_text, hasher.spans(line_start, line_end))
+    earlier, _ = _seen_before(line_text, hasher.contents(line_start, line_end))
     result[3] = per_text(line_text[earlier])
 
     if len(start) >= 3:
-        word = hasher.spans(start, end)
+        word = hasher.contents(start, end)
         three = mix(mix(word[:-2]) + word[1:-1]) + word[2:]
         whole = np.flatnonzero(text[:-2] == text[2:])
         _, other = _seen_before(text[whole], three[whole])
