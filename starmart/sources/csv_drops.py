@@ -111,11 +111,6 @@ def _tokenized(files: DataFrame, spread: int | None) -> DataFrame:
     return staged.withColumn("_records", body).drop("_parsed")
 
 
-def tokenize_accepted(files: DataFrame, spread: int | None = None) -> DataFrame:
-    """Records of files already known to be accepted, ready for ``staging_rows``, without validating again."""
-    return _tokenized(files, spread).drop("_text").withColumn("accepted", F.lit(True))
-
-
 def file_report(parsed: DataFrame) -> DataFrame:
     """Per file: how many records it holds and whether the load accepts it."""
     return parsed.select("file_name", "records", "accepted")
