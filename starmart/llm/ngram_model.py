@@ -1,13 +1,17 @@
 """Train an n-gram language model on a corpus and score every text with it.
 
-Tokens are words with A-Z in lower case, and one end after each text.  Probabilities are interpolated over
-all n-grams of the training texts with absolute discounting; none is left out, however rare it is.
+Tokens are words with A-Z in lower case, and one end after each text.  The probability of a token after its
+context is ``(count + PRIOR * shorter) / (context count + PRIOR)``, where ``shorter`` is its probability after
+the context without the first word.  No n-gram of the training texts is left out, however rare it is.
 
 No machine holds the model.  Texts are packed into chunks, and every chunk sends its distinct n-grams, as
 hashes, to the shards that they belong to.  A shard adds up the counts of its n-grams, keeps those seen in
-training as one Elias-Fano sequence and answers each chunk with the totals.  A second exchange adds up how
-many different words follow each context.  An n-gram's shard depends on all of its words, so a frequent
-context is spread over the shards and costs each chunk one entry per different n-gram.
+training as one Elias-Fano sequence and answers each chunk with the totals.  As the smoothing needs nothing but
+counts, one exchange is enough.  An n-gram's shard depends on all of its words, so a frequent context is spread
+over the shards and costs each chunk one entry per different n-gram.
+
+Hashes are as long as the corpus demands: an n-gram that was never seen is taken for a seen one less than once
+in 250,000 times (more often beyond four trillion tokens, where hashes stop growing).
 
 Defined results: a NULL or empty text is one end token; repeated rows count and are scored as often as
 they occur; with no training texts every score is 0; an empty table gives an empty result.
@@ -28,7 +32,8 @@ from starmart.llm.byte_spans import LOWER, SpanHasher, mix, text_slices, word_bo
 from starmart.llm.work_tables import stored
 
 ORDER = 3
-DISCOUNT = 0.6
+#: How many observations of a context the shorter context's probabilities are worth.
+PRIOR = 64.0
 #: Stands for the end of a text among word hashes.
 END = np.uint64(0)
 #: Entries of a sequence that are decoded at a time.
@@ -36,11 +41,15 @@ PIECE = 1 << 16
 #: Texts are packed into chunks of about this size.
 CHUNK_BYTES = 1 << 21
 #: Tokens of the corpus for each shard.
-SHARD_TOKENS = 1 << 19
+SHARD_TOKENS = 1 << 18
 #: Spark's setting to drop the shuffle files of a query as soon as it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The lowest bits of an n-gram's key hold its length less one.
 LENGTH_BITS = 3
+#: Bits that a key has beyond those that number the corpus' tokens, its length included.
+SPARE_BITS = 18 + LENGTH_BITS
+#: Bits of a key at least and at most.
+KEY_BITS = (48, 63)
 
 
 class EliasFano:
@@ -88,7 +97,7 @@ def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     start, end, text = word_bounds(data, offsets)
     count = len(offsets) - 1
     stream = np.full(len(start) + count, END, dtype=np.uint64)
-    stream[np.arange(len(start)) + text] = SpanHasher(LOWER[data]).spans(start, end) | np.uint64(1)
+    stream[np.arange(len(start)) + text] = SpanHasher(LOWER[data]).contents(start, end) | np.uint64(1)
     return stream, np.bincount(text, minlength=count) + 1
 
 
@@ -143,7 +152,7 @@ class Grams(NamedTuple):
     places: list[np.ndarray]
 
 
-def _grams(row: dict, order: int) -> Grams:
+def _grams(row: dict, order: int, bits: int) -> Grams:
     stream = np.frombuffer(row["words"], np.uint64)[_from_planes(row["numbers"], 4)]
     lengths = np.array(row["lengths"])
     trained = np.repeat(~np.array(row["held_out"], dtype=bool), lengths)
@@ -161,7 +170,7 @@ def _grams(row: dict, order: int) -> Grams:
         else:
             there.append(there[0])
         hashes.append(whole[there[-1]])
-    keys = np.concatenate([(h >> np.uint64(LENGTH_BITS + 1) << np.uint64(LENGTH_BITS)) | np.uint64(n) for n, h in enumerate(hashes)])
+    keys = np.concatenate([(h >> np.uint64(64 + LENGTH_BITS - bits) << np.uint64(LENGTH_BITS)) | np.uint64(n) for n, h in enumerate(hashes)])
     keys, back = np.unique(keys.view(np.int64), return_inverse=True)
     places, contexts, begin = [], np.full(len(keys), -1), 0
     counts = np.zeros(len(keys), dtype=np.int64)
@@ -178,15 +187,18 @@ def _grams(row: dict, order: int) -> Grams:
     return Grams(keys, counts, contexts, places)
 
 
-def _messages(chunk: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
-    """Keys and values by shard; a shard is a range of keys."""
-    edges = np.array([(i << 63) // shards for i in range(1, shards)], dtype=np.int64)
-    bounds = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    spans = [(i, a, b) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if a < b]
+def _messages(chunk: int, grams: Grams, shards: int, bits: int) -> pa.Table:
+    """Keys, as the gaps between them, and their counts by shard; a shard is a range of keys."""
+    edges = np.array([(i << bits - LENGTH_BITS) // shards << LENGTH_BITS for i in range(shards)], dtype=np.int64)
+    bounds = np.append(np.searchsorted(grams.keys, edges), len(grams.keys))
+    sent = np.flatnonzero(np.diff(bounds))
+    gaps = np.diff(grams.keys, prepend=0)
+    gaps[bounds[sent]] = grams.keys[bounds[sent]] - edges[sent]
+    spans = [slice(bounds[i], bounds[i + 1]) for i in sent]
     return pa.table({
-        "chunk": pa.array([chunk] * len(spans), pa.int64()), "shard": pa.array([i for i, _, _ in spans], pa.int32()),
-        "keys": pa.array([_planes(keys[a:b]) for _, a, b in spans], pa.binary()),
-        "counts": pa.array([_planes(values[a:b], 4) for _, a, b in spans], pa.binary()),
+        "chunk": pa.array([chunk] * len(spans), pa.int64()), "shard": pa.array(sent, pa.int32()),
+        "keys": pa.array([_planes(gaps[span]) for span in spans], pa.binary()),
+        "counts": pa.array([_planes(grams.counts[span], 4) for span in spans], pa.binary()),
     })
 
 
@@ -195,17 +207,16 @@ ANSWER = "chunk bigint, shard int, totals binary, words bigint"
 
 
 def _answered(messages: DataFrame) -> DataFrame:
-    """For each message twice the totals of its keys, plus 1 in the one message that stands for a key; and the shard's words."""
+    """For each message the totals of its keys; and the number of different words in the shard."""
     def answer(table: pa.Table) -> pa.Table:
-        parts = [_from_planes(keys) for keys in table["keys"].to_pylist()]
+        # Keys count from the shard's first one.
+        parts = [np.cumsum(_from_planes(gaps)) for gaps in table["keys"].to_pylist()]
         keys = np.concatenate(parts)
         counts = np.concatenate([_from_planes(part, 4) for part in table["counts"].to_pylist()])
         seen = np.flatnonzero(counts)
-        known, first, back = np.unique(keys[seen], return_index=True, return_inverse=True)
+        known, back = np.unique(keys[seen], return_inverse=True)
         totals = np.append(np.bincount(back, counts[seen], len(known)).astype(np.int64), 0)
-        result = totals[EliasFano(known - (known[0] if len(known) else 0)).find(keys - (known[0] if len(known) else 0))]
-        result = 2 * result
-        result[seen[first]] += 1
+        result = totals[EliasFano(known).find(keys)]
         words = int(((known & ((1 << LENGTH_BITS) - 1)) == 0).sum())
         cuts = np.cumsum([len(part) for part in parts])[:-1]
         return pa.table({
@@ -243,46 +254,29 @@ def text_scores(docs: DataFrame, held_out: Column, order: int = ORDER, shard_tok
     chunks = stored(_chunks(split), "token-chunks")
     tokens, trained = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     shards = max(1, -(-tokens // shard_tokens))
+    least, most = KEY_BITS
+    bits = min(most, max(least, tokens.bit_length() + SPARE_BITS))
 
     def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                grams = _grams(row, order)
-                yield from _messages(row["chunk"], grams.keys, grams.counts, shards).to_batches()
+                yield from _messages(row["chunk"], _grams(row, order, bits), shards, bits).to_batches()
 
     counted = _stored_alone(_answered(chunks.mapInArrow(ask_counts, MESSAGE)), "ngram-counts")
     distinct = counted.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
 
-    def ask_followers(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        row = chunk.to_pylist()[0]
-        grams = _grams(row, order)
-        new = np.flatnonzero((_totals(answers) % 2 == 1) & (grams.contexts >= 0))
-        followers = np.bincount(grams.contexts[new], minlength=len(grams.keys))
-        context = (grams.keys & ((1 << LENGTH_BITS) - 1)) < order - 1
-        return _messages(row["chunk"], grams.keys[context], followers[context], shards)
-
-    by_chunk = chunks.groupBy("chunk")
-    asked = by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(ask_followers, MESSAGE)
-    followed = _stored_alone(_answered(asked), "ngram-followers")
-    answers = counted.withColumn("followers", F.lit(False)).unionByName(followed.withColumn("followers", F.lit(True)))
-
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
-        grams = _grams(row, order)
-        second = answers["followers"].to_numpy()
-        count = _totals(answers.filter(pa.array(~second))) // 2
-        followers = np.zeros(len(count))
-        if order > 1:
-            followers[(grams.keys & ((1 << LENGTH_BITS) - 1)) < order - 1] = _totals(answers.filter(pa.array(second))) // 2
+        grams = _grams(row, order, bits)
+        count = _totals(answers)
         word = grams.places[0]
         base = (count[word] + 1) / (trained + distinct + 1)
         whole = base.copy()
         for place in grams.places[1:]:
             at = np.flatnonzero(place >= 0)
-            at = at[count[grams.contexts[place[at]]] > 0]
-            own, context = count[place[at]], grams.contexts[place[at]]
-            whole[at] = (np.maximum(own - DISCOUNT, 0) + DISCOUNT * followers[context] * whole[at]) / count[context]
+            own = place[at]
+            whole[at] = (count[own] + PRIOR * whole[at]) / (count[grams.contexts[own]] + PRIOR)
         lengths = np.array(row["lengths"])
         starts = np.cumsum(lengths) - lengths
         return pa.table({
@@ -294,4 +288,4 @@ def text_scores(docs: DataFrame, held_out: Column, order: int = ORDER, shard_tok
 
     kind = split.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(score, columns)
+    return chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(score, columns)
