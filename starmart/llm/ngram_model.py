@@ -234,7 +234,7 @@ def _stored_alone(df: DataFrame, label: str) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP, "false")
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return stored(df, label)
+        return stored(df, label, "zstd")
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
@@ -251,7 +251,7 @@ def text_scores(docs: DataFrame, held_out: Column, order: int = ORDER, shard_tok
     ``train_tokens``, ``base_score`` (of single words) and ``score`` (of the whole model).
     """
     split = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    chunks = stored(_chunks(split), "token-chunks")
+    chunks = stored(_chunks(split), "token-chunks", "zstd")
     tokens, trained = chunks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("trained"), F.lit(0))).first()
     shards = max(1, -(-tokens // shard_tokens))
     least, most = KEY_BITS

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starmart.session import fresh_folder
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it from there."""
     path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
