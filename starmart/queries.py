@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import analytics, arrivals, cohorts, companions, incremental, live_marts, marts, master_records, quality, refresh, reports, segments, star
+from starmart.plans import analytics, arrivals, cohorts, companions, consensus, forecast, incremental, live_marts, marts, master_records, quality, refresh, reports, segments, star
 from starmart.plans import sales_cube as cube
 from starmart.schema import STORE_ATTRS, SUPPLIER_ATTRS
 from starmart.session import fresh_folder
@@ -322,6 +322,12 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return companions.bought_together(StarTables(spark, folder).fact_sales, top=5)
 
 
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's expected and actual units from July to December 2024, from the sales before."""
+    t = StarTables(spark, folder)
+    return forecast.product_demand_forecast(t.fact_sales, t.dim_date, year=2024, month=7)
+
+
 # Data-quality checks
 
 def store_supplier_master_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,6 +436,11 @@ def marts_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return live_marts.changes(history)
 
 
+def dimension_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    """Write dimensions whose attributes are settled by majority; returns every settled attribute."""
+    return consensus.write_consensus(staging(spark, folder), fresh_folder(spark, "consensus"))
+
+
 def csv_missing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered CSV drops that never arrived, came late or were rejected."""
     files = read_table(spark, folder, "mock_csv")
