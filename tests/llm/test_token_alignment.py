@@ -39,6 +39,13 @@ def test_odd_texts(spark):
     _check(token_alignment.aligned_documents(docs, _files()).collect(), texts)
 
 
+def test_a_space_before_other_white_space_is_kept(spark):
+    # Texts made up for the test.
+    texts = dict(enumerate(["\t", "a \tb", "a \r\nb", "one \xa0two", "\x0bx y", "end \t", "a \x1cb", "a\tb c\nd"]))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    _check(token_alignment.aligned_documents(docs, _files()).collect(), texts)
+
+
 def test_sample(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()}
     _check(queries.document_alignments(spark, sf0001).collect(), texts)
