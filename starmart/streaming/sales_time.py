@@ -63,8 +63,9 @@ def start_sales_time_stream(rows: DataFrame, output_path: str, checkpoint_path:
     """Maintain the summary under ``output_path``; returns the running query."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The summary holds one row per calendar month, so one file is enough.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output_path}/{VERSION_COLUMN}={batch_id}")
+        # The summary holds one row per calendar month, so one file is enough.  Only its finished rows are
+        # gathered for it: the partitions of the state stay tasks of their own.
+        batch.repartition(1).write.mode("overwrite").parquet(f"{output_path}/{VERSION_COLUMN}={batch_id}")
 
     writer = (monthly_sales_summary(rows).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_path).foreachBatch(publish))

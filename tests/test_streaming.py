@@ -32,6 +32,16 @@ def test_sales_time_stream_restart(spark, sf001, scratch):
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 3
 
 
+def test_sales_time_stream_keeps_state_partitions_apart(spark, sf0001, scratch):
+    """One task never updates the state of several partitions, whose memory would add up."""
+    rows = sales_time.staging_stream(spark, f"{sf0001}/mock_data.parque[t]")
+    query = sales_time.start_sales_time_stream(rows, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds}
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+
 def test_staging_file_stream_restart(spark, scratch):
     landing, staging, report, ckpt = (f"{scratch}/{x}" for x in ("landing", "staging", "report", "ckpt"))
     os.makedirs(landing)
