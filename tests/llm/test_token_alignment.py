@@ -75,6 +75,17 @@ def test_small_slices_chunks_and_memory_change_nothing(monkeypatch, setting):
     assert links_of() == whole
 
 
+def test_long_parts_are_forgotten_before_they_fill_the_memory():
+    """Text without spaces has few parts, but each is long and never comes back."""
+    aligner = token_alignment.Aligner(_files())
+    chunk = token_alignment._Chunk(aligner)
+    draw = random.Random(3)
+    for i in range(120):
+        chunk.add(i, "\n".join("".join(map(chr, draw.choices(range(0x4E00, 0x5A00), k=200))) for _ in range(50)))
+    assert 0 < sum(chunk.row(0)["n_links"][0].as_py())
+    assert sum(len(groups) for groups in aligner._texts if groups) <= 16 << 20
+
+
 def test_empty_and_repeated(spark):
     docs = spark.createDataFrame([(1, "one two"), (1, "one two")], "doc_id bigint, text string")
     assert token_alignment.aligned_documents(docs.limit(0), _files()).count() == 0
