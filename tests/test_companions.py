@@ -34,6 +34,7 @@ def check(rows, sales):
 @pytest.mark.parametrize("heavy", [0, 1, 6])
 def test_equal_to_all_pairs(spark, monkeypatch, heavy):
     monkeypatch.setattr(companions, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(companions, "SCORED_AT_ONCE", 70)
     draw = random.Random(heavy)
     sales = [(draw.randrange(60), int(draw.paretovariate(0.7)) % 50) for _ in range(250)]
     sales += [(100 + h, product) for h in range(heavy) for product in range(90) if draw.random() < 0.8]
@@ -49,3 +50,11 @@ def test_sample(spark, sf0001):
 
 def test_no_sales(spark):
     assert companions.bought_together(spark.createDataFrame([], "customer_id bigint, product_id bigint")).collect() == []
+
+
+def test_pairs_are_exchanged_once(spark):
+    """Between counting pairs and choosing each product's best, only their sums need an exchange."""
+    fact = spark.createDataFrame([(1, 1), (1, 2)], "customer_id bigint, product_id bigint")
+    plan = companions.bought_together(fact)._jdf.queryExecution().executedPlan().toString().splitlines()
+    tasks = [i for i, line in enumerate(plan) if "MapInArrow" in line]
+    assert sum("Exchange" in line for line in plan[tasks[0]:tasks[-1]]) == 1
