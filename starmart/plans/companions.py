@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import fresh_folder
+from starmart.sources.sinks import write_overwrite
+
 #: Customers with the most products, who are kept as bits.
 HEAVY_BUYERS = 4
 #: Pairs that a task holds before it adds them up.
@@ -35,11 +38,13 @@ def bought_together(fact: DataFrame, top: int = 5) -> DataFrame:
     Sales without a customer or product do not count, and a customer counts once however often they buy.
     Equal overlaps rank by ``companion_id``.
     """
-    buyers = fact.filter("customer_id IS NOT NULL AND product_id IS NOT NULL").select("customer_id", "product_id").distinct()
+    sold = fact.filter("customer_id IS NOT NULL AND product_id IS NOT NULL")
+    buyers = _stored(sold.select("customer_id", "product_id").distinct(), "buyers")
     most = buyers.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").limit(HEAVY_BUYERS)
     heavy = [row.customer_id for row in most.collect()]
     bit = F.coalesce(*[F.when(F.col("customer_id") == customer, F.lit(1 << i)) for i, customer in enumerate(heavy)], F.lit(0))
-    products = buyers.groupBy("product_id").agg((F.count(F.lit(1)) * (1 << HEAVY_BUYERS) + F.bit_or(bit)).alias("traits"))
+    traits = (F.count(F.lit(1)) * (1 << HEAVY_BUYERS) + F.bit_or(bit)).alias("traits")
+    products = _stored(buyers.groupBy("product_id").agg(traits), "product-traits")
 
     light = _pair_counts(buyers.filter(~F.col("customer_id").isin(heavy)).join(products, "product_id"))
     ways = [("product_id", "companion_id", "traits", "companion_traits"), ("companion_id", "product_id", "companion_traits", "traits")]
@@ -53,6 +58,13 @@ def bought_together(fact: DataFrame, top: int = 5) -> DataFrame:
     return ranked.select("product_id", "companion_rank", "companion_id", "shared_buyers", "overlap")
 
 
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written once for its several uses, so that Spark knows its size when it plans joins."""
+    path = fresh_folder(table.sparkSession, label)
+    write_overwrite(table, path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _scored(pairs: DataFrame) -> DataFrame:
     """Shared buyers and overlap of pairs, from their ``light`` shared buyers and both products' traits."""
     both = F.col("traits").bitwiseAND(F.col("companion_traits")).bitwiseAND(F.lit((1 << HEAVY_BUYERS) - 1))

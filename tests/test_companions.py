@@ -58,3 +58,9 @@ def test_pairs_are_exchanged_once(spark):
     plan = companions.bought_together(fact)._jdf.queryExecution().executedPlan().toString().splitlines()
     tasks = [i for i, line in enumerate(plan) if "MapInArrow" in line]
     assert sum("Exchange" in line for line in plan[tasks[0]:tasks[-1]]) == 1
+
+
+def test_sales_are_read_once(spark, sf0001):
+    """Repeated purchases are removed once; every later step starts from what is left."""
+    fact = spark.read.parquet(f"{sf0001}/fact_sales.parquet")
+    assert not set(companions.bought_together(fact).inputFiles()) & set(fact.inputFiles())
