staging_duplicate_rows: exchange a fingerprint instead of each whole row

Symptom: To count repeated staging rows, all 50 columns of nearly every row went through the exchange.
Evidence: Over 550,000 rows, 82 MB of Parquet, 375 MB were shuffled, at 154 CPU seconds per GB.
Fix: Rows are grouped by a SHA-256 of all their values and lengths, 32 bytes a row, which tells apart the same rows as before.
Effect: at 1 GB of input CPU 282 -> 234 s, shuffle 3.77 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 587 -> 84 MB; at 6 GB of input CPU 1011 -> 753 s, shuffle 22.57 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.91 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 872 -> 201 MB; with hot keys, at 1 GB of input CPU 308 -> 233 s, shuffle 3.79 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 587 -> 84 MB.

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.fingerprints import fingerprint
 from starmart.operators.checks import key_summary, key_violations
 from starmart.schema import CUSTOMER_ATTRS, PET_ATTRS, PRODUCT_ATTRS, SELLER_ATTRS, STAGING_NAMES, STAR_KEYS
 
@@ -84,8 +85,11 @@ def dimension_conflicts(staging: DataFrame) -> DataFrame:
 
 
 def staging_duplicate_rows(staging: DataFrame) -> DataFrame:
-    """Rows, distinct rows over all columns (NULL equal to NULL) and the repeats between them."""
-    per_row = staging.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, distinct rows over all columns (NULL equal to NULL) and the repeats between them.
+
+    Rows are told apart by their fingerprints, so their texts are not exchanged.
+    """
+    per_row = staging.groupBy(fingerprint(STAGING_NAMES)).agg(F.count(F.lit(1)).alias("_n"))
     g = per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
                     F.count(F.lit(1)).cast("long").alias("distinct_rows"))
     return g.withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows"))

@@ -37,6 +37,22 @@ def test_duplicates_and_key_check(spark):
     assert keys == [(1, 2)] and nulls == [2]
 
 
+def test_rows_are_compared_column_by_column(spark):
+    """Made-up rows: the same characters in other columns, NULL beside an empty text, and case and spaces differ."""
+    rows = [dict(customer_first_name="ab", customer_last_name="c"), dict(customer_first_name="a", customer_last_name="bc"),
+            dict(customer_first_name="", customer_last_name="x"), dict(customer_last_name="x"), dict(customer_first_name="x"),
+            dict(store_name="-"), dict(), dict(store_name="Ä"), dict(store_name="ä"), dict(store_name="ä "),
+            dict(customer_age=1), dict(product_quantity=1), dict()]
+    assert tuple(quality.staging_duplicate_rows(_staging(spark, rows)).first()) == (13, 12, 1)
+    assert tuple(quality.staging_duplicate_rows(_staging(spark, [])).first()) == (0, 0, 0)
+
+
+def test_duplicates_exchange_no_texts(spark):
+    plan = quality.staging_duplicate_rows(_staging(spark, []))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("customer_first_name" in line for line in exchanges)
+
+
 def test_profile_of_empty_staging(spark):
     rows = quality.staging_column_profile(_staging(spark, [])).collect()
     assert [r.column_name for r in rows] == STAGING_NAMES
