star_refresh: leave staging rows in place while the fact gets its keys

Symptom: Building the fact exchanged every staging row with its 14 store and supplier texts, although there are few stores, suppliers and files.
Evidence: Over 550,000 rows 284 MB were shuffled, 205 of them by the fact. Spark took the checkpointed key tables for as large as staging (15 MB estimated for 3,395 stores), so it did not broadcast them.
Fix: Dense keys are written as a table, whose size Spark knows. The fact finds its store and supplier by a SHA-256 of their attributes, so the texts stay behind even where a dimension is too large to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 448 s, shuffle 1.79 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1756 -> 1219 s, shuffle 17.69 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.76 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 483 -> 509 s, shuffle 1.83 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -6,7 +6,8 @@ global ``dense_rank()`` window needs:
 
 1. the distinct tuples are range-partitioned and sorted within partitions;
 2. each row gets its position inside its partition;
-3. the result is checkpointed, so the sampled range boundaries stay fixed;
+3. the result is written as a table, so the sampled range boundaries stay fixed
+   and Spark knows how small it is when it plans joins with it;
 4. the row count of every partition is collected (one number per partition)
    and turned into running offsets;
 5. key = offset of the partition + position + 1.
@@ -18,7 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root
+from starmart.session import fresh_folder
+from starmart.sources.sinks import write_overwrite
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 _ROW_BITS = 40  # sale ids keep the row's index within its file in the low 40 bits
@@ -33,7 +35,7 @@ def dense_key(df: DataFrame, cols: list[str], name: str, partitions: int | None
     execution chooses it.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
+    path = fresh_folder(spark, "ranked-tuples")
     order = [F.col(c).asc_nulls_first() for c in cols]
     # Without an explicit count, adaptive execution sizes the range partitions
     # from the distinct tuples' actual volume instead of the shuffle default.
@@ -44,8 +46,9 @@ def dense_key(df: DataFrame, cols: list[str], name: str, partitions: int | None
         .repartitionByRange(*by_range)
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    write_overwrite(ranged, path)
+    ranged = spark.read.parquet(path)
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = {

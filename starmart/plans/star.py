@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, date_parts
+from starmart.functions.fingerprints import fingerprint
 from starmart.operators.dedup import one_row_per_key
 from starmart.operators.keys import dense_key, with_sale_ids
 from starmart.schema import (
@@ -59,16 +60,15 @@ def build_dim_suppliers(staging: DataFrame) -> DataFrame:
     return dense_key(staging, SUPPLIER_ATTRS, "supplier_id")
 
 
-def _attach_key(rows: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
-    """Give each row the key of its attribute tuple; NULL matches NULL.
+def _attach_key(rows: DataFrame, dim: DataFrame, key: str, attrs: list[str], known_by: str) -> DataFrame:
+    """Give each row the key of its attribute tuple, whose fingerprint it has in ``known_by``.
 
-    A left join keeps every row.  Spark broadcasts the dimension when its
+    A left join keeps every row.  Spark broadcasts the dimension's keys when their
     measured size allows, otherwise it shuffles both sides and adaptive
     execution splits a hot tuple's partition.
     """
-    tagged = dim.select(F.col(key), *[F.col(a).alias(f"_k_{a}") for a in attrs])
-    cond = [rows[a].eqNullSafe(tagged[f"_k_{a}"]) for a in attrs]
-    return rows.join(tagged, cond, "left").drop(*[f"_k_{a}" for a in attrs])
+    tagged = dim.select(F.col(key), fingerprint(attrs).alias(known_by))
+    return rows.join(tagged, known_by, "left").drop(known_by)
 
 
 def build_fact_sales(
@@ -86,11 +86,12 @@ def build_fact_sales(
     stores = dim_stores if dim_stores is not None else build_dim_stores(staging)
     suppliers = dim_suppliers if dim_suppliers is not None else build_dim_suppliers(staging)
     used = ["sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id",
-            "sale_quantity", "sale_total_price", *STORE_ATTRS, *SUPPLIER_ATTRS]
+            "sale_quantity", "sale_total_price",
+            fingerprint(STORE_ATTRS).alias("_store"), fingerprint(SUPPLIER_ATTRS).alias("_supplier")]
     rows = (with_sale_ids(staging.select(*used)) if sale_id is None
             else staging.select(sale_id.alias("sale_id"), *used))
-    rows = _attach_key(rows, stores, "store_id", STORE_ATTRS)
-    rows = _attach_key(rows, suppliers, "supplier_id", SUPPLIER_ATTRS)
+    rows = _attach_key(rows, stores, "store_id", STORE_ATTRS, "_store")
+    rows = _attach_key(rows, suppliers, "supplier_id", SUPPLIER_ATTRS, "_supplier")
     return rows.select(
         "sale_id",
         date_key("sale_date").alias("date_id"),

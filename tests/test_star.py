@@ -128,3 +128,24 @@ def test_dimensions_do_not_depend_on_row_order(spark, odd):
                  "build_dim_stores", "build_dim_date"):
         build = getattr(refresh.star, name)
         assert sorted(map(repr, build(staging).collect())) == sorted(map(repr, build(shuffled).collect())), name
+
+
+def _fact_exchanges(spark, folder, broadcast_bytes):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+        plan = q.build_fact_sales(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_small_dimensions_leave_the_fact_in_place(spark, sf001, scratch):
+    """Staging is larger than what may be broadcast, its stores, suppliers and files are not."""
+    q.staging(spark, sf001).repartition(2).write.parquet(f"{scratch}/mock_data.parquet")
+    assert _fact_exchanges(spark, scratch, "30k") == []
+
+
+def test_large_dimensions_are_joined_without_their_texts(spark, sf001):
+    exchanges = _fact_exchanges(spark, sf001, "-1")
+    assert exchanges and not any("store_name" in line or "supplier_name" in line for line in exchanges)
